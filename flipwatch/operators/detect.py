@@ -25,7 +25,13 @@ from flipwatch.functions.windows import (
     reaches,
     window_records,
 )
-from flipwatch.operators.layout import DEFAULT_SKEW, SkewPolicy, drop_layout, layout_series
+from flipwatch.operators.layout import (
+    DEFAULT_SKEW,
+    SkewPolicy,
+    drop_layout,
+    layout_series,
+    series_position,
+)
 from flipwatch.rules import (
     KOfNRule,
     MovingAverageRule,
@@ -74,12 +80,14 @@ def rule_decision(rule: Rule, stat: Column) -> Column:
 
 
 def evaluate(samples: DataFrame, rules: Sequence[Rule], *, keys: Sequence[str] = SERIES_KEYS,
-             order: str = ORDER_COLUMN, carry: Sequence[str] = (),
-             skew: SkewPolicy = DEFAULT_SKEW) -> Evaluated:
+             order: str = ORDER_COLUMN, carry: Sequence[str] = (), with_stats: bool = False,
+             with_position: bool = False, skew: SkewPolicy = DEFAULT_SKEW) -> Evaluated:
     """Verdict ``_v<i>`` and flip ``_c<i>`` of every rule for every sample.
 
     Only the key, order, ``carry`` and rule input columns are shuffled.
-    ``order`` must be unique within a series.
+    ``order`` must be unique within a series.  ``with_stats`` keeps each
+    rule's window statistic as ``_m<i>`` (hits, average or predicate value);
+    ``with_position`` adds ``position``, the 1-based place in the series.
     """
     rules = tuple(rules)
     if not rules:
@@ -92,9 +100,11 @@ def evaluate(samples: DataFrame, rules: Sequence[Rule], *, keys: Sequence[str] =
     halo = max(r.window for r in rules)
     laid, parts = layout_series(samples.select(*needed), keys, order, halo, skew)
     w = Window.partitionBy(*parts).orderBy(order)
-    stats = laid.select("*", *[rule_measure(r, w).alias(f"_m{i}") for i, r in enumerate(rules)])
+    base = laid.select("*", series_position(w).alias("position")) if with_position else laid
+    stats = base.select("*", *[rule_measure(r, w).alias(f"_m{i}") for i, r in enumerate(rules)])
+    kept = base.columns + ([f"_m{i}" for i in range(len(rules))] if with_stats else [])
     verdicts = stats.select(
-        *laid.columns, *[rule_decision(r, F.col(f"_m{i}")).alias(f"_v{i}") for i, r in enumerate(rules)]
+        *kept, *[rule_decision(r, F.col(f"_m{i}")).alias(f"_v{i}") for i, r in enumerate(rules)]
     )
     flips = verdicts.select(
         "*",
@@ -122,7 +132,8 @@ def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] =
     """One alert row per (rule, sample) whose verdict flipped.
 
     ``clock`` gives the alert time (default: the wall clock when the job runs).
-    ``extra`` columns of the evaluated frame are appended after the alert columns.
+    After the alert columns come ``threshold_type`` (how the threshold
+    prints) and the ``extra`` columns of the evaluated frame.
     """
     spark = ev.frame.sparkSession
     items = []
@@ -138,6 +149,7 @@ def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] =
                     F.lit(rule.category).alias("cat"),
                     F.when(v, F.lit(raise_msg)).otherwise(F.lit(clear_msg)).alias("msg"),
                     F.lit(float(rule.threshold)).alias("threshold"),
+                    F.lit(rule.threshold_type).alias("threshold_type"),
                 ),
             )
         )
@@ -157,6 +169,7 @@ def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] =
         F.col("monitor_id").cast("long").alias("monitor_id"),
         F.col("task_id").cast("long").alias("task_id"),
         F.col("_a.threshold").cast("double").alias("threshold"),
+        F.col("_a.threshold_type").alias("threshold_type"),
         *[F.col(c) for c in extra],
     )
 

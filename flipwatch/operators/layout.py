@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 BLOCK = "_blk"
 HALO = "_halo"
+POSITION = "_pos"
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,21 @@ def layout_series(df: DataFrame, keys: Sequence[str], order: str, halo: int,
     """Add block columns; return the frame and the window partition columns.
 
     The result has the input columns plus ``_blk`` (block id, 0 for series
-    that are not cut) and ``_halo`` (True for a copy that only feeds the
-    windows of the next block and must be dropped afterwards).  ``order`` must
-    be unique within a series.
+    that are not cut), ``_halo`` (True for a copy that only feeds the windows
+    of the next block and must be dropped afterwards) and ``_pos`` (1-based
+    position in the series for rows of cut series, else null).  ``order``
+    must be unique within a series.  Without hot series the partition
+    columns are the keys alone, so later groupings by series reuse the
+    window's partitioning.
     """
     keys = list(keys)
     parts = keys + [BLOCK]
-    plain = df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+    plain = (
+        df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+        .withColumn(POSITION, F.lit(None).cast("long"))
+    )
     if not policy.enabled:
-        return plain, parts
+        return plain, keys
     block_rows = max(int(policy.block_rows), int(halo), 1)
 
     hot_keys = [f"_hk{i}" for i in range(len(keys))]
@@ -82,13 +89,14 @@ def layout_series(df: DataFrame, keys: Sequence[str], order: str, halo: int,
     )
     n_hot = hot.count()
     if n_hot == 0:
-        return plain, parts
+        return plain, keys
     side = F.broadcast(hot) if n_hot <= policy.broadcast_limit else hot
 
     tagged = df.join(side, _null_safe_on(keys, hot_keys), "left").drop(*hot_keys)
     cold = (
         tagged.filter(F.col("_lo").isNull()).drop("_lo")
         .withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+        .withColumn(POSITION, F.lit(None).cast("long"))
     )
 
     hot_rows = (
@@ -114,7 +122,8 @@ def layout_series(df: DataFrame, keys: Sequence[str], order: str, halo: int,
         hot_rows.join(bucket_first, _null_safe_on(keys, off_keys) & (F.col("_fb") == F.col("_ofb")), "inner")
         .drop(*off_keys, "_ofb")
         .withColumn(
-            "_pos", F.col("_off") + F.row_number().over(Window.partitionBy(*keys, "_fb").orderBy(order))
+            POSITION,
+            (F.col("_off") + F.row_number().over(Window.partitionBy(*keys, "_fb").orderBy(order))).cast("long"),
         )
     )
     in_tail = ((F.col("_pos") - 1) % F.lit(block_rows)) >= F.lit(block_rows - halo)
@@ -124,11 +133,16 @@ def layout_series(df: DataFrame, keys: Sequence[str], order: str, halo: int,
         .withColumn("_copy", F.explode(copies))
         .withColumn(BLOCK, (F.floor((F.col("_pos") - 1) / F.lit(block_rows)) + 1 + F.col("_copy")).cast("long"))
         .withColumn(HALO, F.col("_copy") == 1)
-        .drop("_fb", "_off", "_pos", "_copy")
+        .drop("_fb", "_off", "_copy")
     )
     return cold.unionByName(blocks), parts
 
 
+def series_position(w) -> "F.Column":
+    """1-based position of each row in its series (call inside a laid-out frame)."""
+    return F.coalesce(F.col(POSITION), F.row_number().over(w).cast("long"))
+
+
 def drop_layout(df: DataFrame) -> DataFrame:
-    """Remove halo copies and the block columns."""
-    return df.filter(~F.col(HALO)).drop(BLOCK, HALO)
+    """Remove halo copies and the layout columns."""
+    return df.filter(~F.col(HALO)).drop(BLOCK, HALO, POSITION)

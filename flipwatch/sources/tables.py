@@ -40,3 +40,16 @@ def read_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rule_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_settings")
+
+
+def spread_if_coarse(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as a single row group scans in one task; CPU-heavy
+    work such as JSON decoding then runs on one core.  Large inputs scan in
+    many partitions already and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
