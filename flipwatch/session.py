@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -24,11 +25,32 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Stream folds run Python in the workers; unless the package is installed
+    there, a zip of it is added to the context's Python files.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="flipwatch-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "flipwatch"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="flipwatch")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs need (idempotent)."""
+    """Apply the session settings the jobs need and ship the package (idempotent)."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
