@@ -103,7 +103,7 @@ def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_alerts_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine rules as originally coded (three test far-end loss; SLA texts inverted)."""
+    """The nine rules as the deployed service evaluates them (three test far-end loss; SLA texts inverted)."""
     return batch.alert_table(_samples(spark, data_dir), as_coded_pack())
 
 
@@ -302,7 +302,7 @@ def probe_alerting_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probe_alerting_batch_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same replay with the rules as originally coded."""
+    """The same replay with the rules as the deployed service evaluates them."""
     out = run_folder(spark, "replay")
     return replay_topic(spark, spread_if_coarse(read_probe_messages(spark, data_dir)), out, as_coded=True)
 

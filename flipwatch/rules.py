@@ -16,7 +16,7 @@ Three kinds of rule exist:
 
 The nine built-in rules come in two packs.  ``standard`` reads each rule's own
 metric and words the SLA messages the way the condition reads.  ``as_coded``
-keeps the behaviour of the original service: the ``miso_far``, ``loss_near``
+keeps the behaviour of the deployed service: the ``miso_far``, ``loss_near``
 and ``miso_near`` rules test ``loss_far``, and the SLA messages are inverted.
 """
 
@@ -252,7 +252,7 @@ BUILTIN_MESSAGES: dict[str, Messages] = {
     ),
 }
 
-# The original service words the SLA alert the other way round.
+# The deployed service words the SLA alert the other way round.
 AS_CODED_SLA_MESSAGES = Messages("SLA is above {t}%!", "SLA is now below {t}%.")
 
 # (tested measure, comparison) of each built-in rule in the standard pack.
@@ -266,7 +266,7 @@ BUILTIN_TESTS: dict[str, tuple[str, str]] = {
     "loss_near": ("loss_near", ">="),
     "miso_near": ("miso_near", ">="),
 }
-# Rules that, as originally coded, test far-end loss instead of their own metric.
+# Rules that, in the deployed service, test far-end loss instead of their own metric.
 AS_CODED_LOSS_FAR_RULES: frozenset[str] = frozenset({"miso_far", "loss_near", "miso_near"})
 
 

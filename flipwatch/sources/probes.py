@@ -1,6 +1,6 @@
 """Decode raw probe messages into typed probe rows.
 
-The decoder follows the original service's JSON mapping:
+The decoder follows the deployed service's JSON mapping:
 
 * an absent payload field is 0, an explicit null stays null;
 * integer fields take numbers and numeric strings, truncated toward zero

@@ -138,7 +138,7 @@ def probe_alerting_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probe_alerting_stream_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole service with the rules as originally coded."""
+    """The whole service with the rules as the deployed service evaluates them."""
     return _alerts_job(spark, data_dir, "service", lambda i: as_coded_pack(), quarantine=True)
 
 

@@ -36,8 +36,8 @@ def test_golden_sequences(spark, rule, threshold, samples, expected):
     assert got == [(rule, seq, level) for seq, level in expected]
 
 
-def test_original_scenario_as_coded(spark):
-    # The original service's own replay: 50 samples with es = 60, then 50 with es = 20, null key.
+def test_deployed_replay_scenario_as_coded(spark):
+    # A replay of 50 samples with es = 60, then 50 with es = 20, all under a null key.
     rows = series("es", [60] * 50 + [20] * 50, record_key=None, task_id=0, monitor_id=0, rate=0.0)
     out = detect(samples_frame(spark, rows), as_coded_pack()).collect()
     got = sorted((r["rule"], r["seq"], r["level"], r["msg"], r["stream_id"]) for r in out)
