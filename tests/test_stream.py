@@ -64,3 +64,19 @@ def test_flips_within_one_batch_and_threshold_change(spark):
     service.run(q)
     got = sorted((r["seq"], r["level"], r["threshold"]) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(12, 4, 80.0), (16, 1, 80.0), (28, 4, 80.0), (111, 4, 70.0)]
+
+
+def test_state_table_and_verdicts_equal_batch(spark, sf001):
+    from flipwatch.plans import batch
+    from flipwatch.sources import probes
+    from tests.helpers import rowset
+
+    decoded = probes.decode_probes(jobs.read_probe_messages(spark, sf001))
+    table = stream_jobs.stream_state_table(spark, sf001).toPandas()
+    state = batch.current_state(decoded).drop("changed").toPandas()
+    cols = list(table.columns)
+    assert len(table) > 0 and rowset(table, cols) == rowset(state, cols)
+    streamed = stream_jobs.stream_verdicts(spark, sf001).toPandas()
+    verdicts = batch.verdict_table(decoded).toPandas()
+    cols = list(verdicts.columns)
+    assert rowset(streamed, cols) == rowset(verdicts, cols)
