@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from flipwatch.functions.windows import (
     fixed_divisor_average,
     k_of_n_hits,
-    last_n,
     reaches,
     window_records,
 )
