@@ -62,7 +62,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
         .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"), F.min(F.struct("doc_id", "first")).alias("earliest"))
         .where(F.col("n_docs") >= min_docs)
     )
-    hits = occurrences.join(shared, ["h1", "h2"])
+    # Read from its own table, so that Spark can split the rows of a very common line.
+    hits = occurrences.join(stored(shared, "shared-lines"), ["h1", "h2"])
     if keep_first:
         is_first = F.col("doc_id").eqNullSafe(F.col("earliest.doc_id"))
         at = F.filter("at", lambda p: ~is_first | (p != F.col("earliest.first")))
