@@ -20,8 +20,17 @@ from pyspark.sql import DataFrame
 from flipwatch.llm.batches import map_texts
 
 SPACE = "▁"
-# Word encodings that a worker remembers, and the longest word among them.
-MEMORY_WORDS, MEMORY_CHARS = 300_000, 24
+LETTER = r"[^\W\d_²³¹¼½¾]"
+# Ways to cut a text into parts, finest first, each with what a piece must not contain:
+# runs of letters with the spaces before them, words with the spaces before them, no cut.
+CUTS = (
+    (rf"{SPACE}*{LETTER}+|\n|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+",
+     rf"\n|[^{SPACE}]{SPACE}|{LETTER}(?!{LETTER})[\s\S]|(?!{LETTER})[^{SPACE}]{LETTER}"),
+    (rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+", rf"\n|[^{SPACE}]{SPACE}"),
+    (r"[\s\S]+", r"(?!)"),
+)
+# Word encodings that a worker remembers (about 250 bytes each), and the longest word among them.
+MEMORY_WORDS, MEMORY_CHARS = 1_000_000, 32
 SCHEMA = "doc_id long, ids array<int>, decoded string, library_agrees boolean"
 
 
@@ -33,36 +42,41 @@ class PieceCodec:
         size = sp.get_piece_size()
         special = {i for i in range(size) if sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i)}
         self.pieces = {sp.id_to_piece(i): i for i in range(size) if i not in special and not sp.is_unused(i)}
-        self.scores = {p: -sp.get_score(i) for p, i in self.pieces.items()}
+        places = {score: k for k, score in enumerate(sorted({sp.get_score(i) for i in self.pieces.values()}, reverse=True))}
+        self.order = {p: places[sp.get_score(i)] for p, i in self.pieces.items()}
         self.byte_ids = {int(sp.id_to_piece(i)[3:5], 16): i for i in special if sp.is_byte(i)}
         self.unknown, self.end = sp.unk_id(), sp.eos_id()
         self.raw = [b"" if sp.is_control(i) else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
         for value, i in self.byte_ids.items():
             self.raw[i] = bytes([value])
         self.raw[self.unknown] = " ⁇ ".encode()
-        # No piece crosses these places, so the parts between them are encoded alone.
-        apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces)
-        self.words = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+" if apart else r"(?s).+")
+        # Text is cut where no piece reaches across, and the parts are encoded alone.
+        self.words = re.compile(next(cut for cut, crossing in CUTS if not any(map(re.compile(crossing).search, self.pieces))))
         self.known: dict[str, list[int]] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, merging the best-scored adjacent pair first, leftmost on ties."""
-        scores, n = self.scores, len(word)
-        end = list(range(1, n + 1))  # where the symbol that starts here ends; 0 once merged away
+        order, n = self.order, len(word)
+        bits = n.bit_length()
+        mask = (1 << bits) - 1
+        end = list(range(1, n + 2))  # where the symbol that starts here ends; 0 once merged away
         before = list(range(-1, n))
-        agenda = [(scores[p], i, i + 1, i + 2) for i in range(n - 1) if (p := word[i:i + 2]) in scores]
+        # An entry is one number: the piece's place by score, then where it starts and ends.
+        agenda = [(order[p] << bits | i) << bits | i + 2 for i in range(n - 1) if (p := word[i:i + 2]) in order]
         heapify(agenda)
         while agenda:
-            _, left, middle, stop = heappop(agenda)
-            if end[left] != middle or end[middle] != stop:
+            entry = heappop(agenda)
+            left, stop = entry >> bits & mask, entry & mask
+            middle = end[left]
+            if not middle or middle >= stop or end[middle] != stop:
                 continue
             end[left], end[middle] = stop, 0
             if stop < n:
                 before[stop] = left
-                if (p := word[left:end[stop]]) in scores:
-                    heappush(agenda, (scores[p], left, stop, end[stop]))
-            if (first := before[left]) >= 0 and (p := word[first:stop]) in scores:
-                heappush(agenda, (scores[p], first, left, stop))
+                if (p := word[left:end[stop]]) in order:
+                    heappush(agenda, (order[p] << bits | left) << bits | end[stop])
+            if (first := before[left]) >= 0 and (p := word[first:stop]) in order:
+                heappush(agenda, (order[p] << bits | first) << bits | stop)
         ids, i = [], 0
         while i < n:
             piece = word[i:end[i]]
