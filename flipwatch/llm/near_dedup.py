@@ -1,9 +1,9 @@
 """Near-duplicate documents: dart signatures, banded buckets and exact checks.
 
 Texts are weighted sets of five-word shingles.  Copies of one text are represented once.
-Documents that share a band of their signatures meet in a bucket, where each is compared
-exactly with a few hub documents rather than with all others; buckets whose members are
-not yet connected get further hubs until nothing is left to compare.
+Documents that share a band of their signatures meet in a bucket.  Members of a small
+bucket are all compared exactly; those of a large one only with central documents, which
+link a group without comparing all of its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from flipwatch.session import ship_package
 
 WORDS = 5  # words in a shingle
 BANDS, ROWS = 48, 8  # a pair of similarity 0.8 shares a band with probability 0.9998
-HUBS = 16  # documents of an unfinished bucket that all others are compared with at once
+FEW = 8  # documents of a bucket that are all compared with each other
 SLICE_WORDS = 100_000
 
 
@@ -89,6 +89,38 @@ def bands(docs: DataFrame) -> DataFrame:
     return hashed.mapInArrow(run, "doc_id long, k1 long, k2 long, bands array<long>")
 
 
+def buckets(members: DataFrame) -> DataFrame:
+    """Rows of ``members`` (``band``, ``a``) that share their band, with the number ``n`` that do."""
+    sizes = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
+    return members.join(sizes, "band")
+
+
+def candidates(signed: DataFrame) -> DataFrame:
+    """Pairs of documents (``a`` < ``b``) to compare, from their ``bands``.
+
+    A document meets all others of a small bucket.  In a larger one it meets the most
+    central document, the one that shares most bands with others, and again in the
+    smaller bucket of those that also share its next large band.  So pairs grow with the
+    number of documents, however many of them are alike.
+    """
+    members = signed.select(F.col("doc_id").alias("a"), F.posexplode("bands").alias("place", "band"))
+    met = stored(buckets(members), "buckets")
+    follow = F.lead("band").over(Window.partitionBy("a").orderBy("place"))
+    finer = met.where(F.col("n") > FEW).select("a", "place", "band", follow.alias("next")).where("next IS NOT NULL")
+    every = met.select("band", "a", "n").union(
+        buckets(finer.select("a", F.xxhash64("band", "next").alias("band"))).select("band", "a", "n"))
+    ranked = stored(every.join(met.groupBy("a").agg(F.sum("n").alias("shared")), "a"), "buckets")
+
+    large = ranked.where(F.col("n") > FEW)
+    central = stored(large.groupBy("band").agg(F.max(F.struct("shared", "a"))["a"].alias("b")), "hubs")
+    small = ranked.where(F.col("n") <= FEW).groupBy("band").agg(F.sort_array(F.collect_list("a")).alias("all"))
+    each = F.expr("flatten(transform(all, (x, i) -> transform(slice(all, i + 2, size(all)), y -> struct(x AS a, y AS b))))")
+    return (
+        large.join(central, "band").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .union(small.select(F.inline(each))).distinct()
+    )
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose texts have at least the wanted similarity."""
     def side(name):
@@ -117,31 +149,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = stored(bands(docs), "signatures")
     same = stored(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("first")), "same-texts")
     firsts = signed.join(same, (signed["doc_id"] == same["first"]) & (signed["k1"] == same["k1"]) & (signed["k2"] == same["k2"]), "left_semi")
-    members = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("a").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = stored(members.join(stored(hubs, "buckets"), "band"), "buckets")
-    texts = stored(docs.select("doc_id", "text").join(met.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                   .dropDuplicates(["doc_id"]), "near-texts")
-
-    pairs = met.groupBy("a").agg(F.min("hub").alias("b")).where("a != b")
-    links = stored(similar_pairs(pairs, texts, threshold), "links")
-    done = None  # per bucket, the last document that has served as a hub
-    while True:
-        classes = components(links)
-        placed = met.join(classes, met["a"] == classes["node"], "left").select("band", "a", F.coalesce("component", "a").alias("class"))
-        split = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
-        rest = stored(placed.join(split, "band", "left_semi"), "unfinished")
-        ahead = rest if done is None else rest.join(done, "band", "left").where(F.col("last").isNull() | (F.col("a") > F.col("last")))
-        order = F.row_number().over(Window.partitionBy("band").orderBy("a"))
-        chosen = stored(ahead.withColumn("place", order).where(F.col("place") <= HUBS)
-                        .select("band", F.col("a").alias("b"), F.col("class").alias("other")), "hubs")
-        if chosen.isEmpty():
-            break
-        pairs = rest.join(chosen, "band").where("class != other").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        links = stored(links.union(similar_pairs(pairs, texts, threshold)).distinct(), "links")
-        served = chosen.groupBy("band").agg(F.max("b").alias("last"))
-        done = stored(served if done is None else served.union(done).groupBy("band").agg(F.max("last").alias("last")), "hubs")
-
+    pairs = stored(candidates(firsts.dropDuplicates(["doc_id"])), "pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    classes = components(similar_pairs(pairs, texts, threshold))
     first_class = same.join(classes, same["first"] == classes["node"], "left").select("k1", "k2", F.coalesce("component", "first").alias("class_id"))
     found = signed.join(stored(first_class, "classes"), ["k1", "k2"]).select("doc_id", "class_id")
     return (
