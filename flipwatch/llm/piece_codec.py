@@ -31,6 +31,7 @@ CUTS = (
 )
 # Word encodings that a worker remembers (about 250 bytes each), and the longest word among them.
 MEMORY_WORDS, MEMORY_CHARS = 1_000_000, 32
+SHORT = 48  # characters up to which scanning a list beats a heap
 SCHEMA = "doc_id long, ids array<int>, decoded string, library_agrees boolean"
 
 
@@ -56,38 +57,50 @@ class PieceCodec:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, merging the best-scored adjacent pair first, leftmost on ties."""
+        ids = []
+        for piece in self._merge_short(word) if len(word) <= SHORT else self._merge_long(word):
+            if piece in self.pieces:
+                ids.append(self.pieces[piece])
+            elif self.byte_ids:
+                ids.extend(self.byte_ids[b] for b in piece.encode())
+            else:
+                ids.append(self.unknown)
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        """Keeps the agenda as a plain list beside the symbols, which is fastest for few of them."""
+        order, none = self.order, len(self.order)
+        parts = list(word)
+        agenda = [order.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) < none:
+            i = agenda.index(best)
+            parts[i] += parts.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = order.get(parts[i] + parts[i + 1], none)
+            if i:
+                agenda[i - 1] = order.get(parts[i - 1] + parts[i], none)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """Keeps the agenda as a heap of (place by score, start, middle, end)."""
         order, n = self.order, len(word)
-        bits = n.bit_length()
-        mask = (1 << bits) - 1
-        end = list(range(1, n + 2))  # where the symbol that starts here ends; 0 once merged away
+        end = list(range(1, n + 1))  # where the symbol that starts here ends; 0 once merged away
         before = list(range(-1, n))
-        # An entry is one number: the piece's place by score, then where it starts and ends.
-        agenda = [(order[p] << bits | i) << bits | i + 2 for i in range(n - 1) if (p := word[i:i + 2]) in order]
+        agenda = [(order[p], i, i + 1, i + 2) for i in range(n - 1) if (p := word[i:i + 2]) in order]
         heapify(agenda)
         while agenda:
-            entry = heappop(agenda)
-            left, stop = entry >> bits & mask, entry & mask
-            middle = end[left]
-            if not middle or middle >= stop or end[middle] != stop:
+            _, left, middle, stop = heappop(agenda)
+            if end[left] != middle or end[middle] != stop:
                 continue
             end[left], end[middle] = stop, 0
             if stop < n:
                 before[stop] = left
                 if (p := word[left:end[stop]]) in order:
-                    heappush(agenda, (order[p] << bits | left) << bits | end[stop])
+                    heappush(agenda, (order[p], left, stop, end[stop]))
             if (first := before[left]) >= 0 and (p := word[first:stop]) in order:
-                heappush(agenda, (order[p] << bits | first) << bits | stop)
-        ids, i = [], 0
-        while i < n:
-            piece = word[i:end[i]]
-            if piece in self.pieces:
-                ids.append(self.pieces[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-            else:
-                ids.append(self.unknown)
-            i = end[i]
-        return ids
+                heappush(agenda, (order[p], first, left, stop))
+        return [word[i:stop] for i, stop in enumerate(end) if stop]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, followed by the end id."""
