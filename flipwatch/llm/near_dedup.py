@@ -24,6 +24,9 @@ WORDS = 5  # words in a shingle
 BANDS, ROWS = 48, 8  # a pair of similarity 0.8 shares a band with probability 0.9998
 FEW = 8  # documents of a bucket that are all compared with each other
 SLICE_WORDS = 100_000
+# Up to this many ids (about 16 bytes each) are sent to every executor to pick the texts to
+# compare; beyond it the texts are shuffled.
+BROADCAST_IDS = 2_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -103,10 +106,10 @@ def candidates(signed: DataFrame) -> DataFrame:
     smaller bucket of those that also share its next large band.  So pairs grow with the
     number of documents, however many of them are alike.
     """
-    members = signed.select(F.col("doc_id").alias("a"), F.posexplode("bands").alias("place", "band"))
+    members = signed.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
     met = stored(buckets(members), "buckets")
-    follow = F.lead("band").over(Window.partitionBy("a").orderBy("place"))
-    finer = met.where(F.col("n") > FEW).select("a", "place", "band", follow.alias("next")).where("next IS NOT NULL")
+    follow = F.lead("band").over(Window.partitionBy("a").orderBy("band"))
+    finer = met.where(F.col("n") > FEW).select("a", "band", follow.alias("next")).where("next IS NOT NULL")
     every = met.select("band", "a", "n").union(
         buckets(finer.select("a", F.xxhash64("band", "next").alias("band"))).select("band", "a", "n"))
     ranked = stored(every.join(met.groupBy("a").agg(F.sum("n").alias("shared")), "a"), "buckets")
@@ -150,7 +153,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     same = stored(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("first")), "same-texts")
     firsts = signed.join(same, (signed["doc_id"] == same["first"]) & (signed["k1"] == same["k1"]) & (signed["k2"] == same["k2"]), "left_semi")
     pairs = stored(candidates(firsts.dropDuplicates(["doc_id"])), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pairs")
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
     texts = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     classes = components(similar_pairs(pairs, texts, threshold))
     first_class = same.join(classes, same["first"] == classes["node"], "left").select("k1", "k2", F.coalesce("component", "first").alias("class_id"))
