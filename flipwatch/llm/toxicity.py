@@ -25,7 +25,7 @@ DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7"
 # Words for "you" and "your" in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine euch euer ihr tu te toi ton ta tes vous votre vos ti tú tus usted ustedes vosotros".split())
 NEAR = 5  # words between a pronoun and an abusive word
-STEM = 5  # letters by which inflected words are told
+STEMS = (4, 5, 6, 7)  # letters by which inflected words are told
 FEATURES = ("abusive", "abusive_log", "stems", "stems_log", "near_you", "disguised_abusive", "disguised", "capitals",
             "shouted", "exclaimed", "asked", "punctuation", "stretched", "words_log")
 SCHEMA = "doc_id long, score double"
@@ -45,7 +45,7 @@ class Lexicon:
         """2 for a listed word, 1 for one with a listed beginning, else 0."""
         found = self.seen.get(word)
         if found is None:
-            found = 2 if word in self.words else int(word[:STEM] in self.stems or word[:STEM - 1] in self.stems)
+            found = 2 if word in self.words else int(any(word[:n] in self.stems for n in STEMS))
             if len(self.seen) >= MEMORY_WORDS:
                 self.seen.clear()
             self.seen[word] = found
@@ -159,26 +159,26 @@ def boost(x: np.ndarray, y: np.ndarray, rounds: int = 60, depth: int = 3, rate:
     return model
 
 
-def learn_lexicon(sample: DataFrame, max_entries: int = 400, min_ratio: float = 8.0, min_evidence: float = 20.0) -> Lexicon:
+def learn_lexicon(sample: DataFrame, max_entries: int = 1000, min_ratio: float = 8.0, min_evidence: float = 20.0) -> Lexicon:
     """Words and beginnings that are far more common in toxic than in other documents.
 
     ``sample`` needs ``text`` and ``toxic``.  The evidence for an entry, its number of toxic
     documents times the logarithm of the ratio, keeps chance finds among rare words out.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(
-        F.struct(F.lit(0).alias("stem"), w.alias("term")),
-        F.struct(F.lit(1).alias("stem"), F.substring(w, 1, STEM).alias("term")),
-        F.struct(F.lit(1).alias("stem"), F.substring(w, 1, STEM - 1).alias("term"))))))
+    # A leading mark tells beginnings from whole words.
+    def beginnings(n):
+        return F.transform(words, lambda w: F.concat(F.lit("^"), F.substring(w, 1, n)))
+
+    terms = F.array_distinct(F.concat(words, *map(beginnings, STEMS)))
     toxic, clean = (max(1, r) for r in sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first())
     counts = (
-        sample.select("toxic", F.explode(terms).alias("t")).select("toxic", "t.stem", "t.term")
-        .where(F.length("term") >= STEM - 1)
-        .groupBy("stem", "term").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
+        sample.select("toxic", F.explode(terms).alias("term")).where(F.length("term") >= min(STEMS))
+        .groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
     )
     ratio = (F.col("bad") / toxic) / ((F.col("good") + 0.5) / clean)
-    top = counts.where((ratio >= min_ratio) & (F.col("bad") * F.log(ratio) >= min_evidence)).orderBy(F.desc("bad"), "term", "stem").limit(max_entries).collect()
-    return Lexicon(frozenset(r["term"] for r in top if not r["stem"]), frozenset(r["term"] for r in top if r["stem"]))
+    top = counts.where((ratio >= min_ratio) & (F.col("bad") * F.log(ratio) >= min_evidence)).orderBy(F.desc("bad"), "term").limit(max_entries).collect()
+    return Lexicon(frozenset(r["term"] for r in top if r["term"][0] != "^"), frozenset(r["term"][1:] for r in top if r["term"][0] == "^"))
 
 
 @dataclass
@@ -206,7 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> Toxicit
     def make():
         return lambda texts: {"f": [features(t, lexicon) for t in texts]}
 
-    rows: pd.DataFrame = map_texts(sample.where(half == 1), make, "doc_id long, f array<double>").join(F.broadcast(picked), "doc_id").orderBy("doc_id").toPandas()
+    rows: pd.DataFrame = map_texts(sample.where(half == 1), make, "doc_id long, f array<double>").join(F.broadcast(picked), "doc_id").orderBy("doc_id").toArrow().to_pandas()
     if not len(rows):
         return None
     return ToxicityModel(lexicon, boost(np.array(rows["f"].tolist(), float), rows["toxic"].to_numpy(float)))
