@@ -174,7 +174,7 @@ def train(labelled: DataFrame, max_docs: int = 4000, per_doc: int = 6) -> ByteTa
     starts = [(F.greatest(F.octet_length("text") - STRETCH, F.lit(0)) * i / per_doc).cast("int") + 1 for i in range(per_doc)]
     picked = usable.where(chance < share[F.col("lang")]).select(
         "lang", F.explode(F.array(*[F.substr(data, at, F.lit(STRETCH)) for at in starts])).alias("data"))
-    rows: pd.DataFrame = picked.toPandas()
+    rows: pd.DataFrame = picked.toArrow().to_pandas()
     rows = rows[rows["data"].str.len() > 0]
     if not len(rows):
         return None

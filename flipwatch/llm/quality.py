@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,14 +121,15 @@ def train(docs: DataFrame, ratings: DataFrame, max_docs: int = 4000) -> OrdinalM
         return apply
 
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    found: pd.DataFrame = (
+    found = (
         map_texts(sample, make, "doc_id long, ids array<int>, shares array<float>")
-        .join(F.broadcast(picked), "doc_id").orderBy("doc_id").toPandas()
+        .join(F.broadcast(picked), "doc_id").orderBy("doc_id").toArrow()
     )
     if not len(found):
         return None
-    return fit(np.repeat(np.arange(len(found)), found["ids"].str.len()), np.concatenate(found["ids"].to_list()),
-               np.concatenate(found["shares"].to_list()), found["quality"].to_numpy())
+    ids, shares = (found[c].combine_chunks() for c in ("ids", "shares"))
+    rows = np.repeat(np.arange(len(found), dtype="i4"), ids.value_lengths().to_numpy())
+    return fit(rows, ids.flatten().to_numpy(), shares.flatten().to_numpy(), found["quality"].to_numpy())
 
 
 def grade(docs: DataFrame, model: OrdinalModel | None, wanted: float = 1) -> DataFrame:
