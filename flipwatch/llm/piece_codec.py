@@ -53,7 +53,7 @@ class PieceCodec:
         self.raw[self.unknown] = " ⁇ ".encode()
         # Text is cut where no piece reaches across, and the parts are encoded alone.
         self.words = re.compile(next(cut for cut, crossing in CUTS if not any(map(re.compile(crossing).search, self.pieces))))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, merging the best-scored adjacent pair first, leftmost on ties."""
@@ -104,16 +104,16 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, followed by the end id."""
-        known, parts = self.known, []
-        for word in self.words.findall(self.library.normalize(text)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.merge(word)
-                if len(word) <= MEMORY_CHARS:
-                    if len(known) >= MEMORY_WORDS:
-                        known.clear()
-                    known[word] = ids
-            parts.append(ids)
+        known, words = self.known, self.words.findall(self.library.normalize(text))
+        parts = list(map(known.get, words))
+        if None in parts:
+            for i, word in enumerate(words):
+                if parts[i] is None:
+                    parts[i] = known.get(word) or tuple(self.merge(word))
+                    if len(word) <= MEMORY_CHARS:
+                        if len(known) >= MEMORY_WORDS:
+                            known.clear()
+                        known[word] = parts[i]
         return [*chain.from_iterable(parts), self.end]
 
     def decode(self, ids: list[int]) -> str:
