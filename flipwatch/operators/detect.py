@@ -115,16 +115,32 @@ def evaluate(samples: DataFrame, rules: Sequence[Rule], *, keys: Sequence[str] =
     return Evaluated(drop_layout(flips), rules, keys, order)
 
 
+# First and last millisecond of the years 1 and 9999.
+PAYLOAD_TIMES = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def alert_time(clock: Column | None, spark: SparkSession) -> Column:
-    """Format an alert clock as ``yyyy-MM-ddTHH:mmZ`` in UTC, whatever the session zone."""
+    """Format an alert clock as ``yyyy-MM-ddTHH:mmZ`` in UTC, whatever the session zone.
+
+    The text is built from the minutes since 1970, so that no local clock change touches it.
+    """
     c = F.current_timestamp() if clock is None else clock
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.date_format(F.to_utc_timestamp(c, zone), "yyyy-MM-dd'T'HH:mm'Z'")
+    minutes = F.floor(F.unix_micros(c) / 60_000_000)
+    day = F.date_from_unix_date(F.floor(minutes / 1440).cast("int"))
+
+    def two(n: Column) -> Column:
+        return F.lpad(n.cast("string"), 2, "0")
+
+    of_day = F.pmod(minutes, F.lit(1440))
+    return F.concat(day.cast("string"), F.lit("T"), two(F.floor(of_day / 60)), F.lit(":"), two(of_day % 60), F.lit("Z"))
 
 
 def sample_clock() -> Column:
-    """Alert clock taken from the triggering sample's payload time (epoch ms)."""
-    return F.timestamp_millis(F.col("timestamp"))
+    """Alert clock taken from the triggering sample's payload time (epoch ms).
+
+    Null for a time outside the years 1 to 9999.
+    """
+    return F.when(F.col("timestamp").between(*PAYLOAD_TIMES), F.timestamp_millis(F.col("timestamp")))
 
 
 def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] = ()) -> DataFrame:

@@ -12,30 +12,20 @@ from pyspark.sql import functions as F
 from flipwatch.rules import BUILTIN_NAMES, KOfNRule, Rule, builtin_pack, custom_kofn_rule
 from flipwatch.schema import PROBE_FIELD_NAMES
 
-# Upper bound on settings rows a plan is built from; a run holds one row per rule.
-MAX_SETTINGS_ROWS = 10_000
-
 
 def _latest_per_rule(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_name", "rule").orderBy(F.col("updated_at").desc(), F.col("setting_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def _collect(rows: DataFrame) -> list:
-    got = rows.limit(MAX_SETTINGS_ROWS + 1).collect()
-    if len(got) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"more than {MAX_SETTINGS_ROWS} settings rows selected")
-    return got
-
-
 def builtin_overrides(settings: DataFrame, run_name: str) -> dict[str, tuple[float, str]]:
     """Thresholds of the built-in rules configured for ``run_name``."""
-    rows = _collect(
+    rows = (
         _latest_per_rule(
             settings.filter((F.col("kind") == "builtin") & (F.col("run_name") == F.lit(run_name)))
             .filter(F.col("rule").isin(*BUILTIN_NAMES))
         ).select("rule", "threshold", "threshold_type")
-    )
+    ).collect()
     return {r["rule"]: (float(r["threshold"]), r["threshold_type"]) for r in rows}
 
 
@@ -46,7 +36,7 @@ def rules_for_run(settings: DataFrame, run_name: str, *, as_coded: bool = False)
 
 def runs_with_builtin_rules(settings: DataFrame) -> dict[str, list[Rule]]:
     """Every run that configures built-in rules, with its nine rules."""
-    rows = _collect(
+    rows = (
         _latest_per_rule(settings.filter(F.col("kind") == "builtin").filter(F.col("rule").isin(*BUILTIN_NAMES)))
         .select("run_name", "rule", "threshold", "threshold_type")
     )
@@ -58,12 +48,12 @@ def runs_with_builtin_rules(settings: DataFrame) -> dict[str, list[Rule]]:
 
 def custom_rules(settings: DataFrame) -> list[KOfNRule]:
     """User-defined k-of-n rules (settings rows of kind ``custom``)."""
-    rows = _collect(
+    rows = (
         settings.filter(F.col("kind") == "custom").orderBy("setting_id").select(
             "rule", "metric", "comparison", "threshold", "threshold_type", "points", "min_hits",
             "category", "raise_msg", "clear_msg",
         )
-    )
+    ).collect()
     rules = []
     for r in rows:
         if r["metric"] not in PROBE_FIELD_NAMES:

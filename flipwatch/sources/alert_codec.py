@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flipwatch.schema import ALERT_COLUMNS
 from flipwatch.session import configure
+from flipwatch.sources.probes import sole_json
 
 ALERT_FIELDS = ("ts", "level", "cat", "msg", "data")
 DATA_FIELDS = ("stream_id", "monitor_id", "task_id", "threshold")
@@ -81,7 +82,7 @@ def decode_alerts(messages: DataFrame, key_column: str = "msg_key", keep: tuple[
     names extra columns of ``messages`` to pass through.
     """
     configure(messages.sparkSession)
-    v = F.try_parse_json(F.col("value"))
+    v = sole_json(F.col("value"))
     staged = messages.withColumn("_v", v)
     vv = F.col("_v")
 

@@ -5,6 +5,8 @@ The decoder follows the deployed service's JSON mapping:
 * an absent payload field is 0, an explicit null stays null;
 * integer fields take numbers and numeric strings, truncated toward zero
   (``12.7`` and ``"12"`` give 12); double fields take their value;
+* text that follows the object, and numbers in quotes with a type suffix or in
+  hexadecimal (``"12d"``, ``"0x1p3"``), make a message undecodable;
 * unknown fields, white space and field order are ignored, and a repeated
   field name resolves to its last value.
 
@@ -20,6 +22,8 @@ every field at once, and all checks run inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +45,23 @@ _AS_TEXT = "struct<" + ", ".join(f"`{n}`: string" for n in PAYLOAD_NAMES) + ">"
 ABSENT, NULL, NUMBER, BAD = 0, 1, 2, 3
 
 
-def _field_code(raw: Column, typed: Column, text: Column) -> Column:
+# Text that converts to a number but is none, and a quick test for messages that may hold it.
+_NOT_DECIMAL = r"[dDfF]\s*$|[xX]"
+_MAYBE_NOT_DECIMAL = r"\"\s*[+-]?(?:0[xX]|[0-9.]+(?:[eE][+-]?[0-9]+)?[dDfF])"
+
+
+def sole_json(value: Column) -> Column:
+    """The value parsed as one JSON document, null if other text follows it.
+
+    The parser stops after the first document, so the value is parsed as the first of
+    exactly two elements of an array.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit("\n,0]")))
+    alone = F.try_variant_get(both, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def _field_code(raw: Column, typed: Column, text: Column, doubtful: Column) -> Column:
     """Outcome of one payload field: absent, explicit null, usable number, or bad.
 
     A value that converts to the field's type is a number or a numeric
@@ -51,16 +71,18 @@ def _field_code(raw: Column, typed: Column, text: Column) -> Column:
     return (
         F.when(raw.isNull(), F.lit(ABSENT))
         .when(F.is_variant_null(raw), F.lit(NULL))
-        .when(typed.isNotNull() & ~F.coalesce(text.isin("true", "false"), F.lit(False)), F.lit(NUMBER))
+        .when(typed.isNotNull() & ~F.coalesce(text.isin("true", "false"), F.lit(False))
+              & ~(doubtful & F.coalesce(text.rlike(_NOT_DECIMAL), F.lit(False))), F.lit(NUMBER))
         .otherwise(F.lit(BAD))
     )
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decode each message, without de-duplication.
 
     Returns ``seq``, ``record_key``, the 30 payload fields, ``reason`` (null
     for accepted messages) and ``value`` (kept only for rejected ones).  The
+    ``carry`` columns of the messages pass through.  The
     session is set to allow duplicated JSON keys, so the last value of a
     repeated field wins.
 
@@ -71,9 +93,9 @@ def classify(messages: DataFrame) -> DataFrame:
     whole-stage code generation.
     """
     configure(messages.sparkSession)
-    v = F.try_parse_json(F.col("value"))
-    parsed = messages.select(
-        "seq", "record_key", "value", v.isNull().alias("_bad_json"),
+    v = F.col("_json")
+    parsed = messages.withColumn("_json", sole_json(F.col("value"))).select(
+        "seq", "record_key", "value", *carry, F.coalesce(F.col("value").rlike(_MAYBE_NOT_DECIMAL), F.lit(False)).alias("_doubtful"), v.isNull().alias("_bad_json"),
         F.inline(F.array(F.struct(
             F.try_variant_get(v, "$", _AS_VARIANTS).alias("_s"),
             F.try_variant_get(v, "$", _AS_TYPES).alias("_t"),
@@ -84,7 +106,7 @@ def classify(messages: DataFrame) -> DataFrame:
     for name, kind in PROBE_FIELDS:
         target = "bigint" if kind == "long" else "double"
         typed = F.col("_t")[name]
-        code = _field_code(F.col("_s")[name], typed, F.col("_w")[name])
+        code = _field_code(F.col("_s")[name], typed, F.col("_w")[name], F.col("_doubtful"))
         values.append(
             F.when(code == ABSENT, F.lit(0).cast(target)).when(code == NUMBER, typed)
             .otherwise(F.lit(None).cast(target)).alias(name)
@@ -98,7 +120,7 @@ def classify(messages: DataFrame) -> DataFrame:
         .when(F.col("_s").isNull(), F.lit("not a JSON object"))
         .otherwise(F.coalesce(*problems))
     )
-    with_reason = parsed.select("seq", "record_key", "value", *values, reason.alias("reason"))
+    with_reason = parsed.select("seq", "record_key", "value", *carry, *values, reason.alias("reason"))
     return with_reason.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
@@ -113,10 +135,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return classify(messages).dropDuplicates(["seq"])
 
 
-def split_decoded(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_decoded(classified: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejects) of a classified frame."""
-    good = classified.filter(F.col("reason").isNull()).select("seq", "record_key", *PAYLOAD_NAMES)
-    bad = classified.filter(F.col("reason").isNotNull()).select("seq", "record_key", "value", "reason")
+    good = classified.filter(F.col("reason").isNull()).select(*carry, "seq", "record_key", *PAYLOAD_NAMES)
+    bad = classified.filter(F.col("reason").isNotNull()).select(*carry, "seq", "record_key", "value", "reason")
     return good, bad
 
 

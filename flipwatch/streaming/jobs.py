@@ -26,6 +26,8 @@ from flipwatch.streaming.replay import land_range, seq_cuts
 DEFAULT_FRACTIONS = (1 / 3, 2 / 3)
 ALL_FILES = 1_000_000
 
+MESSAGES = "messages"  # in place of a file format: a table that holds each message once
+
 # A sink: (stream to write, sink folder name, file format).
 Sink = tuple[DataFrame, str, str]
 
@@ -48,7 +50,9 @@ def replay(spark: SparkSession, data_dir: str, purpose: str,
         land_range(messages, landing, lower, upper)
         stream = service.topic_stream(spark, landing, files_per_trigger=ALL_FILES)
         for df, name, fmt in sinks_for_run(stream, i):
-            service.run(service.start(df, f"{root}/{name}", f"{root}/_checkpoints/{name}", fmt=fmt))
+            path, checkpoint = f"{root}/{name}", f"{root}/_checkpoints/{name}"
+            service.run(service.start_table(df, path, checkpoint) if fmt == MESSAGES
+                        else service.start(df, path, checkpoint, fmt=fmt))
     return root
 
 
@@ -59,7 +63,7 @@ def _alerts_job(spark: SparkSession, data_dir: str, purpose: str,
         out = [(service.alert_stream(stream, rules_for(i)), "alerts", "parquet")]
         if quarantine:
             _, bad = service.decoded(stream)
-            out.append((service.drop_copies(bad), "quarantine", "parquet"))
+            out.append((bad, "quarantine", MESSAGES))
         return out
 
     root = replay(spark, data_dir, purpose, sinks, fractions)
@@ -69,7 +73,7 @@ def _alerts_job(spark: SparkSession, data_dir: str, purpose: str,
 def stream_probe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a stream with a fixed schema; each seq once."""
     def sinks(stream, i):
-        return [(service.drop_copies(stream.select("seq", "record_key", "value")), "ingested", "parquet")]
+        return [(stream.select("topic_partition", "seq", "record_key", "value"), "ingested", MESSAGES)]
 
     root = replay(spark, data_dir, "ingest", sinks)
     return spark.read.parquet(f"{root}/ingested").select("seq", "record_key", "value")
@@ -79,8 +83,7 @@ def stream_decode_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land decoded probes in a typed table and undecodable ones in a quarantine table."""
     def sinks(stream, i):
         good, bad = service.decoded(stream)
-        return [(service.drop_copies(good), "typed", "parquet"),
-                (service.drop_copies(bad), "quarantine", "parquet")]
+        return [(good, "typed", MESSAGES), (bad, "quarantine", MESSAGES)]
 
     root = replay(spark, data_dir, "decode", sinks)
     return spark.read.parquet(f"{root}/typed").select("seq", "record_key", *PAYLOAD_NAMES)
@@ -171,10 +174,7 @@ def upsert_state(spark: SparkSession, table: str, updates: DataFrame, buckets: i
         .select(*STATE_KEYS, F.col("_s.exceeded").alias("exceeded"), F.col("_s.seq").alias("last_seq"))
         .withColumn("bucket", F.pmod(F.xxhash64(*STATE_KEYS), F.lit(buckets)))
     )
-    try:
-        existing = spark.read.parquet(table)
-    except Exception:
-        existing = None
+    existing = spark.read.parquet(table) if service.table_exists(spark, table) else None
     merged = latest
     if existing is not None:
         touched = latest.select("bucket").distinct()

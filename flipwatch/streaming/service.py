@@ -2,8 +2,7 @@
 
 Sources: a Kafka topic (``record_key`` from the message key, ``seq`` from the
 offset) or a folder of landed topic files.  Decoding is the same stateless
-plan as on tables; copies of a message are dropped by ``seq`` with
-watermark-bounded state.  Rules run in one keyed stateful operator; alert
+plan as on tables; tables of messages hold each one once.  Rules run in one keyed stateful operator; alert
 rows and JSON messages are built in the JVM.  Every sink is a checkpointed
 streaming query, so a restart resumes windows and open alerts without
 repeating or losing alerts.
@@ -26,9 +25,8 @@ from flipwatch.streaming.stateful import evaluate_stream
 
 # Files taken per micro-batch from a landing folder; bounds each batch.
 DEFAULT_FILES_PER_TRIGGER = 1
-# How far (in seq units, read as milliseconds) a copy of a message may trail
-# the newest seq and still be recognised as a copy.
-DEFAULT_SEQ_DISORDER = "0 seconds"
+# What tells messages apart: an offset is unique only within its partition.
+MESSAGE_ID = ("topic_partition", "seq")
 
 
 def topic_stream(spark: SparkSession, path: str, *, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -69,19 +67,39 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def drop_copies(df: DataFrame, disorder: str = DEFAULT_SEQ_DISORDER) -> DataFrame:
-    """Keep the first row per ``seq``; state is bounded by a watermark on ``seq``."""
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there; any other trouble with the store is an error."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def append_new(batch: DataFrame, path: str) -> None:
+    """Append the messages of a micro-batch that a table does not hold yet.
+
+    A message is known by its topic partition and ``seq``.  Only the part of the table
+    within the batch's ``seq`` range is read, and a repeated batch appends nothing.
+    """
+    batch = batch.dropDuplicates(list(MESSAGE_ID))
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return
+    if table_exists(batch.sparkSession, path):
+        known = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("seq").between(low, high))
+        batch = batch.join(known.select(*MESSAGE_ID).distinct(), list(MESSAGE_ID), "left_anti")
+    batch.write.mode("append").parquet(path)
+
+
+def start_table(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Land a stream of messages in a table that holds each message once."""
     return (
-        df.withColumn("_seq_time", F.timestamp_millis(F.col("seq")))
-        .withWatermark("_seq_time", disorder)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_seq_time")
+        df.writeStream.foreachBatch(lambda batch, _id: append_new(batch, path))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
 def decoded(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed samples, rejected messages) of a message stream, copies not yet dropped."""
-    return probes.split_decoded(probes.classify(messages))
+    return probes.split_decoded(probes.classify(messages, ["topic_partition"]), ["topic_partition"])
 
 
 def alert_stream(messages: DataFrame, rules: Sequence[Rule], clock: Column | None = None) -> DataFrame:
