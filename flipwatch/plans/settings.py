@@ -39,7 +39,7 @@ def runs_with_builtin_rules(settings: DataFrame) -> dict[str, list[Rule]]:
     rows = (
         _latest_per_rule(settings.filter(F.col("kind") == "builtin").filter(F.col("rule").isin(*BUILTIN_NAMES)))
         .select("run_name", "rule", "threshold", "threshold_type")
-    )
+    ).collect()
     runs: dict[str, dict[str, tuple[float, str]]] = {}
     for r in rows:
         runs.setdefault(r["run_name"], {})[r["rule"]] = (float(r["threshold"]), r["threshold_type"])
