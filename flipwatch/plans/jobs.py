@@ -306,3 +306,18 @@ def probe_alerting_batch_as_coded(spark: SparkSession, data_dir: str) -> DataFra
     out = run_folder(spark, "replay")
     return replay_topic(spark, spread_if_coarse(read_probe_messages(spark, data_dir)), out, as_coded=True)
 
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every raise, how long after its payload time the sample reached the topic.
+
+    The delay is null where the payload time is unknown (null or 0) or the difference does not fit 64 bits.
+    """
+    configure(spark)
+    messages = spread_if_coarse(read_probe_messages(spark, data_dir))
+    good = probes.decode_probes(messages)
+    raised = batch.alert_table(good, standard_pack()).where(F.col("level") == 4)
+    times = good.select("seq", F.col("timestamp").alias("sample_ms")).join(messages.select("seq", "append_ts").dropDuplicates(["seq"]), "seq")
+    known = F.when(F.col("sample_ms") != 0, F.col("sample_ms"))
+    return raised.select("rule", "seq", "stream_id", "monitor_id", "task_id").join(times, "seq").select(
+        "rule", "seq", "stream_id", "monitor_id", "task_id", "sample_ms", "append_ts",
+        F.try_subtract(F.unix_millis("append_ts"), known).alias("delay_ms"))
