@@ -323,3 +323,24 @@ def render_rule_messages(settings: DataFrame) -> DataFrame:
         return expr
 
     return builtin.select("setting_id", "rule", text(0).alias("raise_msg"), text(1).alias("clear_msg"))
+
+
+def alert_flapping(samples: DataFrame, k: int = 3, window: int = 60, rules: Sequence[Rule] | None = None, *,
+                   skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Series and rules with more than ``k`` flips within some ``window`` samples.
+
+    Returns the most flips in one window, the ``seq`` at which a window first holds more
+    than ``k``, and all flips.  A window's count rises only at a flip, so the flips alone,
+    with their positions in the series, tell all three.
+    """
+    ev = _ev(samples, rules or standard_pack(), skew, with_position=True)
+    flips = alerts(ev, sample_clock(), extra=["position"])
+    series = ["stream_id", "monitor_id", "task_id", "rule"]
+    recent = Window.partitionBy(*series).orderBy("position").rangeBetween(1 - window, 0)
+    return (
+        flips.select(*series, "seq", "position").withColumn("n", F.count(F.lit(1)).over(recent))
+        .groupBy(*series)
+        .agg(F.max("n").alias("max_flips"), F.min(F.when(F.col("n") > k, F.col("seq"))).alias("first_seq"),
+             F.count(F.lit(1)).alias("flips"))
+        .where(F.col("max_flips") > k)
+    )

@@ -321,3 +321,8 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return raised.select("rule", "seq", "stream_id", "monitor_id", "task_id").join(times, "seq").select(
         "rule", "seq", "stream_id", "monitor_id", "task_id", "sample_ms", "append_ts",
         F.try_subtract(F.unix_millis("append_ts"), known).alias("delay_ms"))
+
+
+def alert_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series and rules that flip more than three times within sixty samples."""
+    return batch.alert_flapping(_samples(spark, data_dir), k=3, window=60)
