@@ -61,7 +61,7 @@ def sole_json(value: Column) -> Column:
     return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def _field_code(raw: Column, typed: Column, text: Column, doubtful: Column) -> Column:
+def _field_code(raw: Column, typed: Column, text: Column) -> Column:
     """Outcome of one payload field: absent, explicit null, usable number, or bad.
 
     A value that converts to the field's type is a number or a numeric
@@ -71,8 +71,7 @@ def _field_code(raw: Column, typed: Column, text: Column, doubtful: Column) -> C
     return (
         F.when(raw.isNull(), F.lit(ABSENT))
         .when(F.is_variant_null(raw), F.lit(NULL))
-        .when(typed.isNotNull() & ~F.coalesce(text.isin("true", "false"), F.lit(False))
-              & ~(doubtful & F.coalesce(text.rlike(_NOT_DECIMAL), F.lit(False))), F.lit(NUMBER))
+        .when(typed.isNotNull() & ~F.coalesce(text.isin("true", "false"), F.lit(False)), F.lit(NUMBER))
         .otherwise(F.lit(BAD))
     )
 
@@ -106,7 +105,7 @@ def classify(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     for name, kind in PROBE_FIELDS:
         target = "bigint" if kind == "long" else "double"
         typed = F.col("_t")[name]
-        code = _field_code(F.col("_s")[name], typed, F.col("_w")[name], F.col("_doubtful"))
+        code = _field_code(F.col("_s")[name], typed, F.col("_w")[name])
         values.append(
             F.when(code == ABSENT, F.lit(0).cast(target)).when(code == NUMBER, typed)
             .otherwise(F.lit(None).cast(target)).alias(name)
@@ -114,6 +113,10 @@ def classify(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         problems.append(F.when(code == BAD, F.lit(f"field {name} is not a number")))
         if name in READ_METRICS:
             problems.append(F.when(code == NULL, F.lit(f"metric {name} is null")))
+    # One look at all fields, and only in messages that may need it, keeps the generated code small.
+    texts = F.array(*[F.col("_w")[name] for name in PAYLOAD_NAMES])
+    problems.append(F.when(F.col("_doubtful") & F.exists(texts, lambda t: F.coalesce(t.rlike(_NOT_DECIMAL), F.lit(False))),
+                           F.lit("a field is not a decimal number")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
         .when(F.col("_bad_json"), F.lit("not valid JSON"))
