@@ -40,8 +40,3 @@ def reaches(value: Column, threshold: float) -> Column:
 def window_records(columns: list[str], w: WindowSpec, n: int) -> Column:
     """The last ``n`` records (only ``columns``) as an array, newest first."""
     return F.reverse(F.collect_list(F.struct(*[F.col(c) for c in columns])).over(last_n(w, n)))
-
-
-def flipped(verdict: Column, w: WindowSpec) -> Column:
-    """True when the verdict differs from the previous sample's (false before the first)."""
-    return verdict != F.coalesce(F.lag(verdict, 1).over(w), F.lit(False))

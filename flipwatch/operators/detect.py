@@ -148,7 +148,8 @@ def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] =
 
     ``clock`` gives the alert time (default: the wall clock when the job runs).
     After the alert columns come ``threshold_type`` (how the threshold
-    prints) and the ``extra`` columns of the evaluated frame.
+    prints), ``rule_no`` (the rule's place among the evaluated ones, from 0)
+    and the ``extra`` columns of the evaluated frame.
     """
     spark = ev.frame.sparkSession
     items = []
@@ -165,6 +166,7 @@ def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] =
                     F.when(v, F.lit(raise_msg)).otherwise(F.lit(clear_msg)).alias("msg"),
                     F.lit(float(rule.threshold)).alias("threshold"),
                     F.lit(rule.threshold_type).alias("threshold_type"),
+                    F.lit(i).alias("rule_no"),
                 ),
             )
         )
@@ -185,6 +187,7 @@ def alerts(ev: Evaluated, clock: Column | None = None, *, extra: Sequence[str] =
         F.col("task_id").cast("long").alias("task_id"),
         F.col("_a.threshold").cast("double").alias("threshold"),
         F.col("_a.threshold_type").alias("threshold_type"),
+        F.col("_a.rule_no").alias("rule_no"),
         *[F.col(c) for c in extra],
     )
 

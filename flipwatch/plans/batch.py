@@ -9,13 +9,14 @@ job shares one shuffle of the samples.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flipwatch.functions.text import threshold_text
 from flipwatch.functions.windows import fixed_divisor_average, k_of_n_hits, last_n, reaches
-from flipwatch.operators.detect import Evaluated, alerts, evaluate, sample_clock
+from flipwatch.operators.detect import PAYLOAD_TIMES, Evaluated, alerts, evaluate, sample_clock
 from flipwatch.operators.layout import DEFAULT_SKEW, SkewPolicy, drop_layout, layout_series
 from flipwatch.rules import (
     BUILTIN_MESSAGES,
@@ -197,61 +198,104 @@ def alert_summary_by_series(alert_rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_series_length(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add ``_len``, the number of samples of the row's series, matched by the series keys."""
+    sizes = samples.groupBy(*[F.col(k).alias(f"_of_{k}") for k in KEYS]).agg(F.count(F.lit(1)).alias("_len"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in KEYS])
+    return rows.join(sizes, same, "left")
+
+
 def alert_episodes(samples: DataFrame, rules: Sequence[Rule] | None = None, *,
                    skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """Each raise paired with the clear that ends it, and its length in samples.
 
-    Positions come from the rule evaluation itself; the clear of an episode
-    finds its raise with a one-row look-back over the alert table (laid out
-    like the samples, so a hot series is cut too), and open episodes run to
-    the series' sample count.
+    Raises and clears of a series and rule alternate, so the next alert ends an episode.
+    Positions come from the rule evaluation itself, and open episodes run to the series'
+    sample count.
     """
-    rules = list(rules) if rules is not None else standard_pack()
-    ev = _ev(samples, rules, skew, carry=[], with_position=True)
+    ev = _ev(samples, rules or standard_pack(), skew, carry=[], with_position=True)
     flips = alerts(ev, F.lit(None).cast("timestamp"), extra=["position", "record_key"])
-    flips = flips.select(
-        "rule", "seq", "level", "stream_id", "monitor_id", "task_id", "position",
-        F.col("record_key").alias("_rk"),
-    )
-    fkeys = ["_rk", "task_id", "monitor_id", "rule"]
-    laid, parts = layout_series(flips, fkeys, "seq", 1, skew)
-    w = Window.partitionBy(*parts).orderBy("seq")
-    with_prev = drop_layout(
-        laid.select("*", F.lag("seq", 1).over(w).alias("_pseq"), F.lag("position", 1).over(w).alias("_ppos"))
-    )
-    raises = with_prev.filter(F.col("level") == RAISE_LEVEL).select(
-        "_rk", "task_id", "monitor_id", "rule", "stream_id", F.col("seq").alias("raise_seq"),
-        F.col("position").alias("_rpos"),
-    )
-    clears = with_prev.filter((F.col("level") == CLEAR_LEVEL) & F.col("_pseq").isNotNull()).select(
-        F.col("_rk").alias("_crk"), F.col("task_id").alias("_ctask"), F.col("monitor_id").alias("_cmon"),
-        F.col("rule").alias("_crule"), F.col("_pseq").alias("_craise"), F.col("seq").alias("clear_seq"),
-        F.col("position").alias("_cpos"),
+    w = Window.partitionBy(*KEYS, "rule").orderBy("seq")
+    episodes = flips.select(
+        *KEYS, "rule", "seq", "level", "position",
+        F.lead("seq").over(w).alias("clear_seq"), F.lead("position").over(w).alias("_end"),
+    ).filter(F.col("level") == RAISE_LEVEL)
+    return _with_series_length(episodes, samples).select(
+        "rule", F.col("seq").alias("raise_seq"), F.col("record_key").alias("stream_id"), "monitor_id", "task_id", "clear_seq",
+        (F.coalesce("_end", F.col("_len") + 1) - F.col("position")).cast("long").alias("samples"),
     )
-    paired = raises.join(
-        clears,
-        F.col("_rk").eqNullSafe(F.col("_crk")) & F.col("task_id").eqNullSafe(F.col("_ctask"))
-        & F.col("monitor_id").eqNullSafe(F.col("_cmon")) & (F.col("rule") == F.col("_crule"))
-        & (F.col("raise_seq") == F.col("_craise")),
-        "left",
-    )
-    sizes = samples.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_len")).select(
-        F.col("record_key").alias("_srk"), F.col("task_id").alias("_stask"),
-        F.col("monitor_id").alias("_smon"), "_len",
-    )
-    with_len = paired.join(
-        sizes,
-        F.col("_rk").eqNullSafe(F.col("_srk")) & F.col("task_id").eqNullSafe(F.col("_stask"))
-        & F.col("monitor_id").eqNullSafe(F.col("_smon")),
-        "left",
+
+
+def alert_incidents(samples: DataFrame, rules: Sequence[Rule] | None = None, *,
+                    skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Unbroken runs of samples at which at least one rule is violated, with those rules.
+
+    Every rule of an incident is raised within it, so the samples at which a verdict flips
+    tell where incidents start and end and what they violate; only those are grouped.
+    """
+    rules = list(rules) if rules is not None else standard_pack()
+    ev = _ev(samples, rules, skew, carry=[], with_position=True)
+    verdicts = [(F.col(ev.verdict(i)), F.col(ev.changed(i))) for i in range(len(rules))]
+    now = reduce(lambda a, b: a | b, [v for v, _ in verdicts])
+    before = reduce(lambda a, b: a | b, [v != c for v, c in verdicts])
+    place = F.struct("seq", "position")
+    flips = ev.frame.filter(reduce(lambda a, b: a | b, [c for _, c in verdicts])).select(
+        *KEYS, "seq", F.when(now & ~before, place).alias("start"), F.when(~now, place).alias("end"),
+        *[(v & c).alias(f"_r{i}") for i, (v, c) in enumerate(verdicts)],
     )
-    return with_len.select(
-        "rule", "raise_seq", "stream_id", "monitor_id", "task_id", "clear_seq",
-        F.when(F.col("clear_seq").isNotNull(), F.col("_cpos") - F.col("_rpos"))
-        .otherwise(F.col("_len") - F.col("_rpos") + 1).cast("long").alias("samples"),
+    so_far = Window.partitionBy(*KEYS).orderBy("seq")
+    incidents = flips.withColumn("start", F.last("start", ignorenulls=True).over(so_far)).groupBy(*KEYS, "start").agg(
+        F.max("end").alias("end"), *[F.bool_or(f"_r{i}").alias(f"_r{i}") for i in range(len(rules))])
+    names = F.array(*[F.when(F.col(f"_r{i}"), F.lit(r.name)) for i, r in enumerate(rules)])
+    return _with_series_length(incidents, samples).select(
+        F.col("start.seq").alias("start_seq"), F.col("record_key").alias("stream_id"), "monitor_id", "task_id",
+        F.col("end.seq").alias("end_seq"),
+        (F.coalesce("end.position", F.col("_len") + 1) - F.col("start.position")).cast("long").alias("samples"),
+        F.array_sort(F.array_compact(names)).alias("rules"),
     )
 
 
+def account_violation_report(samples: DataFrame, rules: Sequence[Rule] | None = None, *,
+                             skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Per account, UTC day and rule: how many samples were in violation, and of how many series.
+
+    The day is null where the payload time is null or outside the years 1 to 9999.
+    """
+    rules = list(rules) if rules is not None else standard_pack()
+    ev = _ev(samples, rules, skew, carry=["account_id", "timestamp"])
+    days = F.floor(F.col("timestamp") / 86_400_000).cast("int")
+    day = F.when(F.col("timestamp").between(*PAYLOAD_TIMES), F.date_from_unix_date(days))
+    hits = [f"_n{i}" for i in range(len(rules))]
+    per_series = ev.frame.groupBy("account_id", day.alias("day"), *KEYS).agg(
+        F.count(F.lit(1)).alias("samples"), *[F.count_if(ev.verdict(i)).alias(n) for i, n in enumerate(hits)])
+    per_day = per_series.groupBy("account_id", "day").agg(
+        F.sum("samples").alias("samples"),
+        *[F.struct(F.sum(n).alias("violating"), F.count_if(F.col(n) > 0).alias("series_hit")).alias(n) for n in hits])
+    per_rule = F.array(*[
+        F.struct(F.lit(r.name).alias("rule"), F.col(f"{n}.violating").alias("violating"), F.col(f"{n}.series_hit").alias("series_hit"))
+        for r, n in zip(rules, hits)
+    ])
+    return per_day.select("account_id", "day", "samples", F.inline(per_rule)).select(
+        "account_id", "day", "rule", "samples", "violating", "series_hit",
+        (F.lit(100.0) * F.col("violating") / F.col("samples")).alias("violating_pct"))
+
+
+def silent_open_alerts(samples: DataFrame, data_end_micros: int | None, silent_hours: float,
+                       rules: Sequence[Rule] | None = None, *, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Open alerts of series not heard of for more than ``silent_hours`` before the data's end.
+
+    ``samples`` also needs ``append_ts``, the time at which each one reached the topic.
+    """
+    series = ["stream_id", "monitor_id", "task_id"]
+    last = alert_table(samples, rules, skew=skew).groupBy(*series, "rule").agg(F.max(F.struct("seq", "level")).alias("last"))
+    heard = samples.groupBy(F.col("record_key").alias("_s"), F.col("monitor_id").alias("_m"), F.col("task_id").alias("_t")).agg(
+        F.max("append_ts").alias("last_heard"))
+    silent = heard.filter(F.lit(data_end_micros) - F.unix_micros("last_heard") > F.lit(int(silent_hours * 3_600_000_000)))
+    same = F.col("stream_id").eqNullSafe(F.col("_s")) & F.col("monitor_id").eqNullSafe(F.col("_m")) & F.col("task_id").eqNullSafe(F.col("_t"))
+    return last.filter(F.col("last.level") == RAISE_LEVEL).join(silent, same).select(
+        "rule", F.col("last.seq").alias("raise_seq"), *series, "last_heard")
+
+
 def alerts_after(samples: DataFrame, cutoff_seq: int, rules: Sequence[Rule] | None = None, *,
                  clock: Column | None = None, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """Alerts for samples with ``seq > cutoff_seq`` only.

@@ -257,9 +257,11 @@ def decode_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probe messages that cannot be decoded, with their raw value."""
+    """Quarantine the probe messages that cannot be decoded, with their raw value."""
     configure(spark)
-    return probes.decode_rejects(spread_if_coarse(read_probe_messages(spark, data_dir)))
+    quarantine = f"{run_folder(spark, 'rejects')}/quarantine"
+    probes.decode_rejects(spread_if_coarse(read_probe_messages(spark, data_dir))).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def decode_probes_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,3 +328,24 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series and rules that flip more than three times within sixty samples."""
     return batch.alert_flapping(_samples(spark, data_dir), k=3, window=60)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping alerts of a series merged into incidents, each with the rules it violated."""
+    return batch.alert_incidents(_samples(spark, data_dir))
+
+
+def account_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of samples in violation per account, day and built-in rule."""
+    return batch.account_violation_report(_samples(spark, data_dir))
+
+
+def silent_open_alerts(spark: SparkSession, data_dir: str, silent_hours: float = 24) -> DataFrame:
+    """Open alerts of series that stopped reporting, which no sample will ever clear."""
+    configure(spark)
+    ensure_checkpoint_dir(spark)
+    messages = read_probe_messages(spark, data_dir)
+    classified = probes.classify(spread_if_coarse(messages), ["append_ts"]).dropDuplicates(["seq"])
+    good = probes.split_decoded(classified, ["append_ts"])[0].checkpoint()
+    end = messages.agg(F.max(F.unix_micros("append_ts"))).first()[0]
+    return batch.silent_open_alerts(good, end, silent_hours)

@@ -6,10 +6,13 @@ to build the plan; thresholds become literals in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flipwatch.rules import BUILTIN_NAMES, KOfNRule, Rule, builtin_pack, custom_kofn_rule
+from flipwatch.rules import BUILTIN_NAMES, KOfNRule, Rule, builtin_pack, builtin_rule, custom_kofn_rule
 from flipwatch.schema import PROBE_FIELD_NAMES
 
 
@@ -46,21 +49,34 @@ def runs_with_builtin_rules(settings: DataFrame) -> dict[str, list[Rule]]:
     return {run: builtin_pack(over) for run, over in sorted(runs.items())}
 
 
+@dataclass(frozen=True)
+class ConfiguredRule:
+    """A rule as one settings row gives it, with the topic for its alerts."""
+
+    setting_id: int
+    topic: str
+    rule: Rule
+
+
+def _custom_rule(r: Row) -> KOfNRule:
+    if r["metric"] not in PROBE_FIELD_NAMES:
+        raise ValueError(f"custom rule {r['rule']!r}: unknown metric {r['metric']!r}")
+    return custom_kofn_rule(
+        r["rule"], r["metric"], r["comparison"], r["threshold"], r["threshold_type"] or "double",
+        r["points"], r["min_hits"], r["category"], r["raise_msg"], r["clear_msg"],
+    )
+
+
 def custom_rules(settings: DataFrame) -> list[KOfNRule]:
     """User-defined k-of-n rules (settings rows of kind ``custom``)."""
-    rows = (
-        settings.filter(F.col("kind") == "custom").orderBy("setting_id").select(
-            "rule", "metric", "comparison", "threshold", "threshold_type", "points", "min_hits",
-            "category", "raise_msg", "clear_msg",
-        )
-    ).collect()
-    rules = []
-    for r in rows:
-        if r["metric"] not in PROBE_FIELD_NAMES:
-            raise ValueError(f"custom rule {r['rule']!r}: unknown metric {r['metric']!r}")
-        rule = custom_kofn_rule(
-            r["rule"], r["metric"], r["comparison"], r["threshold"], r["threshold_type"] or "double",
-            r["points"], r["min_hits"], r["category"], r["raise_msg"], r["clear_msg"],
-        )
-        rules.append(rule)
-    return rules
+    return [_custom_rule(r) for r in settings.filter(F.col("kind") == "custom").orderBy("setting_id").collect()]
+
+
+def configured_rules(settings: DataFrame, run_names: Sequence[str]) -> list[ConfiguredRule]:
+    """One rule for every settings row of the named runs."""
+    rows = settings.filter(F.col("run_name").isin(*run_names)).orderBy("setting_id").collect()
+    return [
+        ConfiguredRule(r["setting_id"], r["topic"], _custom_rule(r) if r["kind"] == "custom"
+                       else builtin_rule(r["rule"], r["threshold"], r["threshold_type"]))
+        for r in rows
+    ]

@@ -23,7 +23,7 @@ and ``miso_near`` rules test ``loss_far``, and the SLA messages are inverted.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -159,17 +159,19 @@ class WindowPredicateRule:
 
     ``column_predicate`` receives an ``ARRAY<STRUCT<...>>`` column of the
     declared ``columns`` (newest first, at most ``n`` elements) and returns a
-    boolean column; it runs inside the JVM on tables.  ``python_predicate``
-    receives the same window as a pandas DataFrame (newest first) and returns
-    a bool; it runs in the stateful operator on streams, where a null value
-    arrives as NaN.  A null result counts as false.
+    boolean column; it runs inside the JVM on tables.  A null result counts as
+    false.  ``block_predicate`` tests many windows at once and serves streams:
+    it receives a mapping from column name to an array of windows x ``n``
+    values (newest first, NaN for null and for places before the start of the
+    series) and the number of records in each window, and returns a boolean
+    per window.
     """
 
     name: str
     n: int
     columns: tuple[str, ...]
     column_predicate: Callable[[Column], Column]
-    python_predicate: Callable[..., bool]
+    block_predicate: Callable[..., object]
     threshold: float = 0.0
     threshold_type: str = "double"
     category: str = USER_CATEGORY
@@ -339,10 +341,6 @@ def custom_kofn_rule(name: str, metric: str, comparison: str, threshold: float,
     )
 
 
-def with_threshold(rule: Rule, threshold: float, threshold_type: str | None = None) -> Rule:
-    return replace(rule, threshold=float(threshold), threshold_type=threshold_type or rule.threshold_type)
-
-
 def dmax_sustained_rule(n: int = 5, threshold: float = 300.0) -> WindowPredicateRule:
     """Example window predicate: the window is full and every dmax >= threshold."""
 
@@ -350,11 +348,10 @@ def dmax_sustained_rule(n: int = 5, threshold: float = 300.0) -> WindowPredicate
         each = F.forall(window, lambda r: (r["dmax"] >= F.lit(threshold)) & ~F.isnan(r["dmax"]))
         return (F.size(window) == F.lit(n)) & F.coalesce(each, F.lit(False))
 
-    def in_python(window) -> bool:
-        values = window["dmax"].to_numpy(dtype="float64", na_value=float("nan"))
-        return len(values) == n and bool((values >= threshold).all())
+    def in_blocks(windows, sizes):
+        return (sizes == n) & (windows["dmax"] >= threshold).all(axis=1)
 
     return WindowPredicateRule(
         name="dmax_sustained", n=n, columns=("dmax",), column_predicate=in_jvm,
-        python_predicate=in_python, threshold=threshold, threshold_type="double",
+        block_predicate=in_blocks, threshold=threshold, threshold_type="double",
     )

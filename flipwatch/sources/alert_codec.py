@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flipwatch.schema import ALERT_COLUMNS
 from flipwatch.session import configure
 from flipwatch.sources.probes import sole_json
 
@@ -123,9 +122,3 @@ def decode_alerts(messages: DataFrame, key_column: str = "msg_key", keep: tuple[
         F.try_variant_get(vv, "$.data.threshold", "double").alias("threshold"),
         *[F.col(c) for c in keep],
     )
-
-
-def alerts_from_messages(messages: DataFrame) -> DataFrame:
-    """Alert rows back from encoded messages that carry ``rule`` and ``seq``."""
-    decoded = decode_alerts(messages, keep=("rule",))
-    return decoded.select(*ALERT_COLUMNS)

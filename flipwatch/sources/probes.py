@@ -156,18 +156,14 @@ def decode_rejects(messages: DataFrame) -> DataFrame:
 
 
 def decode_probes_strict(messages: DataFrame) -> DataFrame:
-    """Typed probe rows; evaluating it fails if any message is undecodable.
+    """Typed probe rows, all or none.
 
-    The failure names the ``seq`` of an offending message.  The check is part
-    of the plan (``raise_error``), so a collect or write of this frame fails
-    as a whole instead of producing part of the rows.
+    If any message is undecodable, evaluating the result fails with the ``seq`` of one
+    before it returns a row: the first reject, if any, is looked for in a subquery that
+    Spark runs ahead of everything else.
     """
     classified = classify_messages(messages)
-    failing = F.raise_error(
-        F.concat(F.lit("undecodable probe message at seq "), F.col("seq").cast("string"),
-                 F.lit(": "), F.col("reason"))
-    )
-    checked = classified.withColumn(
-        "_ok", F.when(F.col("reason").isNotNull(), failing.cast("boolean")).otherwise(F.lit(True))
-    )
-    return checked.filter(F.col("_ok")).select("seq", "record_key", *PAYLOAD_NAMES)
+    problem = F.concat(F.lit("undecodable probe message at seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
+    first = classified.filter(F.col("reason").isNotNull()).agg(F.min(problem).alias("problem"))
+    allowed = first.select(F.when(F.col("problem").isNull(), F.lit(True)).otherwise(F.raise_error(F.col("problem")).cast("boolean")))
+    return split_decoded(classified)[0].filter(allowed.scalar())

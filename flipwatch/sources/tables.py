@@ -31,6 +31,11 @@ def read_probe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "probe_messages"), MESSAGE_SCHEMA)
 
 
+def read_probe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of a partitioned probe topic; ``seq`` is the offset within ``topic_partition``."""
+    return conform(read_table(spark, data_dir, "probe_records").withColumnRenamed("topic_offset", "seq"), MESSAGE_SCHEMA)
+
+
 def read_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_messages").select(
         F.col("seq").cast("long"), F.col("msg_key").cast("string"), F.col("value").cast("string"),

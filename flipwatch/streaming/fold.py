@@ -1,15 +1,14 @@
 """The per-series fold behind the streaming rules.
 
-Structured Streaming rejects row-count windows on streams, so each series
-keeps its own short history in state: for every rule, the last ``n - 1``
-inputs it needs (breach flags, values or whole records) and its last
-verdict.  Each micro-batch's rows of a series are sorted by ``seq`` and
-folded into that history with NumPy, giving exactly the verdicts of the
-batch window functions.
-
-State entries are tagged with the rule's identity including its threshold,
-so a rule restarted with another threshold starts with an empty window and a
-false verdict, while unchanged rules carry on.
+Structured Streaming rejects row-count windows on streams, so each series keeps its own
+short history in state: for every rule, the last ``n - 1`` inputs and the last verdict.
+Inputs (breach flags, values or record columns) come ready made from Spark as float64
+rows, oldest first, with NaN for null.  New rows are folded into the history with NumPy
+and give exactly the verdicts of the batch window functions.
+
+Entries are tagged with the rule's identity including its threshold.  A rule restarted
+with another threshold starts with an empty window and a false verdict, and the entry of
+the old threshold stays for the day it returns.
 """
 
 from __future__ import annotations
@@ -17,128 +16,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 
-from flipwatch.rules import DERIVED_MEASURES, KOfNRule, MovingAverageRule, Rule, WindowPredicateRule
+from flipwatch.rules import KOfNRule, MovingAverageRule, Rule, WindowPredicateRule
 
 
-def _measure_values(rule: Rule, pdf: pd.DataFrame) -> np.ndarray:
-    """The rule's tested measure as float64, NaN for null."""
-    if isinstance(rule, (KOfNRule, MovingAverageRule)) and rule.metric in DERIVED_MEASURES:
-        es = pd.to_numeric(pdf["es"], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-        return 100.0 - es
-    col = rule.metric
-    return pd.to_numeric(pdf[col], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
+def k_of_n(rule: KOfNRule, rows: np.ndarray, old: int) -> np.ndarray:
+    """At least ``k`` breaches in each window."""
+    breaches = np.concatenate([[0.0], np.cumsum(rows[:, 0])])
+    ends = np.arange(old, len(rows)) + 1
+    return breaches[ends] - breaches[np.maximum(ends - rule.n, 0)] >= rule.k
 
 
-def breach_flags(rule: KOfNRule, pdf: pd.DataFrame) -> np.ndarray:
-    """1.0 where a sample breaches; null and NaN never do."""
-    x = _measure_values(rule, pdf)
-    with np.errstate(invalid="ignore"):
-        hit = x >= rule.threshold if rule.comparison == ">=" else x <= rule.threshold
-    return (hit & ~np.isnan(x)).astype("float64")
+def moving_average(rule: MovingAverageRule, rows: np.ndarray, old: int) -> np.ndarray:
+    """The newest-first sum of ``n`` values, divided by ``n``, reaches the threshold.
 
+    Places before the start of a series add 0.0; a NaN in the window gives false.
+    """
+    padded = np.concatenate([np.zeros(rule.n - 1), rows[:, 0]])
+    newest, total = old + rule.n - 1, np.zeros(len(rows) - old)
+    for back in range(rule.n):
+        total = total + padded[newest - back:newest - back + len(total)]
+    return total / float(rule.n) >= rule.threshold
 
-def fold_k_of_n(rule: KOfNRule, hist: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    """Verdicts of the new samples given the previous ``n - 1`` flags."""
-    full = np.concatenate([hist, flags])
-    csum = np.concatenate([[0.0], np.cumsum(full)])
-    idx = np.arange(len(hist), len(full))
-    start = np.maximum(idx - rule.n + 1, 0)
-    hits = csum[idx + 1] - csum[start]
-    return hits >= rule.k - 0.5
 
+def window_predicate(rule: WindowPredicateRule, rows: np.ndarray, old: int) -> np.ndarray:
+    """The user's predicate, called once for all windows."""
+    padded = np.concatenate([np.full((rule.n - 1, rows.shape[1]), np.nan), rows])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, rule.n, axis=0)[old:, :, ::-1]
+    sizes = np.minimum(np.arange(old, len(rows)) + 1, rule.n)
+    return np.asarray(rule.block_predicate({c: windows[:, i] for i, c in enumerate(rule.columns)}, sizes), dtype=bool)
 
-def fold_moving_average(rule: MovingAverageRule, hist: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Verdicts of the new samples: newest-first sum of ``n`` values / ``n``.
 
-    Missing positions at the start of a series add 0.0; a NaN (null or NaN
-    input) anywhere in the window makes the verdict false.
-    """
-    n = rule.n
-    full = np.concatenate([np.zeros(n - 1), hist, values])
-    m = len(values)
-    base = n - 1 + len(hist)
-    total = np.zeros(m)
-    for j in range(n):
-        total = total + full[base - j: base - j + m]
-    with np.errstate(invalid="ignore"):
-        return (total / float(n) >= rule.threshold) & ~np.isnan(total)
-
-
-def fold_predicate(rule: WindowPredicateRule, hist: np.ndarray, records: np.ndarray,
-                   history_len: int) -> np.ndarray:
-    """Verdicts of a window predicate; ``records`` is rows x columns, float64."""
-    full = np.concatenate([hist.reshape(-1, len(rule.columns)), records]) if len(hist) else records
-    out = np.zeros(len(records), dtype=bool)
-    for j in range(len(records)):
-        idx = history_len + j
-        lo = max(0, idx - rule.n + 1)
-        window = pd.DataFrame(full[lo: idx + 1][::-1], columns=list(rule.columns))
-        out[j] = bool(rule.python_predicate(window))
-    return out
-
-
-def rule_inputs(rule: Rule, pdf: pd.DataFrame) -> np.ndarray:
-    """Per-sample inputs a rule keeps in history (flags, values or records)."""
-    if isinstance(rule, KOfNRule):
-        return breach_flags(rule, pdf)
-    if isinstance(rule, MovingAverageRule):
-        return _measure_values(rule, pdf)
-    cols = [pd.to_numeric(pdf[c], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-            for c in rule.columns]
-    return np.stack(cols, axis=1) if cols else np.zeros((len(pdf), 0))
-
-
-def fold_rule(rule: Rule, hist: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(verdicts of the new samples, history to keep)."""
-    keep = rule.window - 1
-    if isinstance(rule, KOfNRule):
-        verdicts = fold_k_of_n(rule, hist, inputs)
-        full = np.concatenate([hist, inputs])
-    elif isinstance(rule, MovingAverageRule):
-        verdicts = fold_moving_average(rule, hist, inputs)
-        full = np.concatenate([hist, inputs])
-    else:
-        width = len(rule.columns)
-        history_len = len(hist) // width if width else 0
-        verdicts = fold_predicate(rule, hist, inputs, history_len)
-        rows = np.concatenate([hist.reshape(-1, width), inputs]) if len(hist) else inputs
-        kept_rows = rows[max(0, len(rows) - keep):] if keep > 0 else rows[:0]
-        return verdicts, kept_rows.reshape(-1)
-    kept = full[max(0, len(full) - keep):] if keep > 0 else full[:0]
-    return verdicts, kept
-
-
-def encode(values: np.ndarray) -> tuple[list[float], list[bool]]:
-    """History as state: NaN stored as 0.0 with a separate missing flag."""
-    missing = np.isnan(values)
-    return np.where(missing, 0.0, values).tolist(), missing.tolist()
-
-
-def decode(values: Sequence[float], missing: Sequence[bool]) -> np.ndarray:
-    arr = np.asarray(list(values), dtype="float64")
-    if len(arr):
-        arr[np.asarray(list(missing), dtype=bool)] = np.nan
-    return arr
-
-
-def fold_series(rules: Sequence[Rule], pdf: pd.DataFrame, entries: dict[str, tuple]) -> tuple[
-        list[np.ndarray], list[np.ndarray], list[tuple]]:
-    """Fold one series' new rows (sorted by seq) into its per-rule state.
-
-    ``entries`` maps a rule tag to ``(values, missing, exceeded)``.  Returns
-    verdicts and flips per rule, and the new state entries.
+VERDICTS = {KOfNRule: k_of_n, MovingAverageRule: moving_average, WindowPredicateRule: window_predicate}
+
+
+def fold_series(rules: Sequence[Rule], inputs: Sequence[np.ndarray], entries: dict[str, tuple]) -> tuple[
+        list[np.ndarray], list[np.ndarray], dict[str, tuple]]:
+    """Fold a series' new samples into its state.
+
+    ``inputs`` holds one array (samples x inputs) per rule; ``entries`` maps a rule's tag
+    to ``(values, missing, exceeded)``.  Returns verdicts and flips per rule, and all
+    entries, those of rules no longer in force included.
     """
-    verdicts, flips, new_entries = [], [], []
-    for rule in rules:
-        tag = rule.state_tag()
-        values, missing, exceeded = entries.get(tag, ([], [], False))
-        hist = decode(values, missing)
-        v, kept = fold_rule(rule, hist, rule_inputs(rule, pdf))
-        prev = np.concatenate([[bool(exceeded)], v[:-1]]) if len(v) else v
-        verdicts.append(v)
-        flips.append(v != prev)
-        kv, km = encode(kept)
-        new_entries.append((tag, kv, km, bool(v[-1]) if len(v) else bool(exceeded)))
-    return verdicts, flips, new_entries
+    verdicts, flips, kept = [], [], dict(entries)
+    for rule, new in zip(rules, inputs):
+        values, missing, exceeded = entries.get(rule.state_tag(), ((), (), False))
+        history = np.where(np.asarray(missing, dtype=bool), np.nan, np.asarray(values, dtype="float64"))
+        history = history.reshape(-1, new.shape[1])
+        rows = np.concatenate([history, new])
+        verdict = VERDICTS[type(rule)](rule, rows, len(history))
+        verdicts.append(verdict)
+        flips.append(verdict != np.concatenate([[bool(exceeded)], verdict[:-1]]))
+        tail = rows[max(0, len(rows) - rule.window + 1):].reshape(-1)
+        kept[rule.state_tag()] = (np.nan_to_num(tail, posinf=np.inf, neginf=-np.inf).tolist(), np.isnan(tail).tolist(), bool(verdict[-1]))
+    return verdicts, flips, kept

@@ -1,50 +1,78 @@
-"""Replay a stored topic table through the streaming service.
-
-A stored extract of the probe topic is landed in consecutive ``seq`` ranges;
-after each range lands, the streaming queries run until they have consumed
-it (``availableNow``) and stop.  Each run is one or more micro-batches over
-one range, so the stream sees the topic in the order it was produced, and
-the runs exercise the queries' checkpoints the way restarts do.  Ranges are
-cut at exact ``seq`` positions, found without collecting the column.
+"""Replay a stored topic through streaming queries.
+
+The topic is landed range by range in the order in which it arrived.  After each range the
+queries run until they have consumed it and stop, so every range is one micro-batch and
+every run resumes from the checkpoints of the one before.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flipwatch.functions.selection import kth_smallest
+from flipwatch.session import configure, run_folder
+from flipwatch.streaming import service
+
+# About how many rows a micro-batch of a replay holds at most.
+BATCH_ROWS = 2_000_000
+
+# Starts queries that write to a path and keep their progress in a checkpoint folder.
+Sink = Callable[[str, str], Sequence[StreamingQuery]]
+
+
+def _place(messages: DataFrame, by: str) -> tuple[Column, Callable[[int], Column]]:
+    """The ordering column as an integer, and the way back to a value of its type."""
+    if dict(messages.dtypes)[by].startswith("timestamp"):
+        return F.unix_micros(by), lambda v: F.timestamp_micros(F.lit(v))
+    return F.col(by), F.lit
+
+
+def cuts(messages: DataFrame, fractions: Sequence[float], by: str = "seq") -> list[int]:
+    """The ceil(f * m)-th smallest of the m distinct places, for each fraction."""
+    places = messages.select(_place(messages, by)[0].alias("place")).distinct().persist()
+    try:
+        m = places.count()
+        wanted = sorted({max(1, math.ceil(f * m)) for f in fractions})
+        return [kth_smallest(places, "place", k) for k in wanted if k < m]
+    finally:
+        places.unpersist()
+
+
+def batch_ends(messages: DataFrame, by: str, batch_rows: int) -> list[int]:
+    """Places that cut the topic into about equal parts of at most ``batch_rows`` rows."""
+    parts = math.ceil(messages.count() / batch_rows)
+    if parts < 2:
+        return []
+    shares = [i / parts for i in range(1, parts)]
+    return messages.agg(F.percentile_approx(_place(messages, by)[0], shares, 100 * parts)).first()[0]
+
 
+def replay(messages: DataFrame, purpose: str, sinks_for_run: Callable[[DataFrame, int], Mapping[str, Sink]],
+           fractions: Sequence[float] = (1 / 3, 2 / 3), *, by: str = "seq", batch_rows: int = BATCH_ROWS) -> str:
+    """Stream a stored topic in runs that end at the given fractions of it.
 
-def seq_cuts(messages: DataFrame, fractions: Sequence[float]) -> list[int]:
-    """``seq`` values after the ceil(f * m)-th smallest distinct seq, for each fraction."""
-    m = messages.select("seq").distinct().count()
-    cuts = []
-    for f in fractions:
-        k = max(1, math.ceil(f * m))
-        if k >= m:
-            continue
-        value = kth_smallest(messages, "seq", k, distinct=True)
-        if value is not None and (not cuts or value > cuts[-1]):
-            cuts.append(value)
-    return cuts
-
-
-def land_range(messages: DataFrame, landing: str, lower: int | None, upper: int | None) -> None:
-    """Append the rows with ``lower < seq <= upper`` to the landing folder, sorted by seq."""
-    part = messages
-    if lower is not None:
-        part = part.filter(F.col("seq") > F.lit(lower))
-    if upper is not None:
-        part = part.filter(F.col("seq") <= F.lit(upper))
-    part.write.mode("append").parquet(landing)
-
-
-def land_in_ranges(messages: DataFrame, landing: str, cuts: Sequence[int]) -> None:
-    """Land the whole table as consecutive seq ranges split at ``cuts``."""
-    bounds = [None, *cuts, None]
-    for lower, upper in zip(bounds[:-1], bounds[1:]):
-        land_range(messages, landing, lower, upper)
+    ``sinks_for_run(stream, run)`` names the queries of a run, and each finds the checkpoint
+    of its name again.  ``by`` is the column that orders the topic.  Returns the folder
+    that holds what each sink wrote, under its name.
+    """
+    spark = configure(messages.sparkSession)
+    root = run_folder(spark, purpose)
+    run_ends = cuts(messages, fractions, by)
+    ends = sorted({*run_ends, *batch_ends(messages, by, batch_rows)})
+    value = _place(messages, by)[1]
+    for lower, upper in zip([None, *ends], [*ends, None]):
+        part = messages if lower is None else messages.where(F.col(by) > value(lower))
+        part = part if upper is None else part.where(F.col(by) <= value(upper))
+        part.write.mode("append").parquet(f"{root}/landing")
+        stream = service.file_stream(spark, f"{root}/landing", messages.schema, files_per_trigger=None)
+        run = sum(lower is not None and end <= lower for end in run_ends)
+        started = [start(f"{root}/{name}", f"{root}/_checkpoints/{name}") for name, start in sinks_for_run(stream, run).items()]
+        for query in chain.from_iterable(started):
+            service.run(query)
+    return root

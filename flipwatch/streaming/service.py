@@ -15,36 +15,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from flipwatch.operators.detect import alerts, sample_clock
+from flipwatch.plans.settings import ConfiguredRule
 from flipwatch.rules import Rule
 from flipwatch.schema import ALERT_COLUMNS, MESSAGE_SCHEMA
 from flipwatch.session import configure
 from flipwatch.sources import alert_codec, probes
+from flipwatch.streaming.merged_table import MergedTable
 from flipwatch.streaming.stateful import evaluate_stream
 
-# Files taken per micro-batch from a landing folder; bounds each batch.
-DEFAULT_FILES_PER_TRIGGER = 1
+# Messages taken per micro-batch from Kafka; a task may have to hold all of them.
+DEFAULT_OFFSETS_PER_TRIGGER = 2_000_000
 # What tells messages apart: an offset is unique only within its partition.
 MESSAGE_ID = ("topic_partition", "seq")
+# The order in which messages of several partitions arrived.
+ARRIVAL = ("append_ts", "topic_partition", "seq")
 
 
-def topic_stream(spark: SparkSession, path: str, *, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Probe topic records landed as Parquet files, with the fixed record schema."""
+def file_stream(spark: SparkSession, path: str, schema: StructType, *, files_per_trigger: int | None = 1) -> DataFrame:
+    """Topic records landed as Parquet files; None takes all new files at once."""
     configure(spark)
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def topic_stream(spark: SparkSession, path: str, *, files_per_trigger: int | None = 1) -> DataFrame:
+    """Probe topic records landed as Parquet files, with the fixed record schema."""
+    return file_stream(spark, path, MESSAGE_SCHEMA, files_per_trigger=files_per_trigger)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
+                       max_offsets_per_trigger: int = DEFAULT_OFFSETS_PER_TRIGGER, **options: str) -> DataFrame:
     """Probe topic records read from Kafka (needs the Kafka connector on the classpath).
 
     ``bootstrap_servers`` must be ``host:port``.  The offset serves as
-    ``seq``, so a series' order is only defined within one partition.
+    ``seq``; use the order ``ARRIVAL`` where series change partition.
     """
     if ":" not in bootstrap_servers:
         raise ValueError("bootstrap_servers must be host:port")
@@ -53,9 +62,8 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(
@@ -89,39 +97,55 @@ def append_new(batch: DataFrame, path: str) -> None:
     batch.write.mode("append").parquet(path)
 
 
-def start_table(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def start_table(df: DataFrame, path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Land a stream of messages in a table that holds each message once."""
-    return (
-        df.writeStream.foreachBatch(lambda batch, _id: append_new(batch, path))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    writer = df.writeStream.foreachBatch(lambda batch, _id: append_new(batch, path)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def decoded(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed samples, rejected messages) of a message stream, copies not yet dropped."""
-    return probes.split_decoded(probes.classify(messages, ["topic_partition"]), ["topic_partition"])
+    carry = ["topic_partition", "append_ts"]
+    return probes.split_decoded(probes.classify(messages, carry), carry)
 
 
-def alert_stream(messages: DataFrame, rules: Sequence[Rule], clock: Column | None = None) -> DataFrame:
+def alert_stream(messages: DataFrame, rules: Sequence[Rule], clock: Column | None = None, *,
+                 order: Sequence[str] = ("seq",)) -> DataFrame:
     """Alert rows plus their wire form (``msg_key``, ``value``) from a message stream.
 
     Rejected messages take no window slot.  ``clock`` defaults to the
     sample's payload time; pass ``F.current_timestamp()`` for wall-clock alerts.
+    ``topic_partition`` and ``rule_no``, the rule's place in ``rules``, come last.
     """
-    good, _ = decoded(messages)
-    ev = evaluate_stream(good, rules)
-    rows = alerts(ev, sample_clock() if clock is None else clock)
+    ev = evaluate_stream(decoded(messages)[0], rules, order=order, flips_only=True)
+    rows = alerts(ev, sample_clock() if clock is None else clock, extra=["topic_partition"])
     return rows.select(
         *ALERT_COLUMNS,
         F.col("stream_id").alias("msg_key"),
         alert_codec.alert_value(F.col("threshold_type")).alias("value"),
+        "topic_partition", "rule_no",
     )
 
 
+def routed_alerts(messages: DataFrame, configured: Sequence[ConfiguredRule], *, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Alert messages with the ``topic`` that each rule's settings name.
+
+    Columns: ``topic``, ``msg_key``, ``value``, and for tracing ``setting_id``, ``rule``,
+    ``topic_partition`` and ``seq`` of the message that flipped the verdict.
+    """
+    rows = alert_stream(messages, [c.rule for c in configured], order=order)
+
+    def setting(values: list) -> Column:
+        return F.array(*map(F.lit, values))[F.col("rule_no")]
+
+    return rows.select(
+        setting([c.topic for c in configured]).alias("topic"), "msg_key", "value",
+        setting([c.setting_id for c in configured]).cast("long").alias("setting_id"), "rule", "topic_partition", "seq")
+
+
 def verdict_stream(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per decoded message: series key, ``seq`` and ``v_<rule>`` per rule."""
-    good, _ = decoded(messages)
-    ev = evaluate_stream(good, rules)
+    ev = evaluate_stream(decoded(messages)[0], rules)
     return ev.frame.select(
         "seq", "record_key", "task_id", "monitor_id",
         *[F.col(ev.verdict(i)).alias(f"v_{r.name}") for i, r in enumerate(rules)],
@@ -130,8 +154,7 @@ def verdict_stream(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def state_updates(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per decoded message and rule: the series' verdict after it (for state tables)."""
-    good, _ = decoded(messages)
-    ev = evaluate_stream(good, rules)
+    ev = evaluate_stream(decoded(messages)[0], rules)
     per_rule = F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.col(ev.verdict(i)).alias("exceeded"))
         for i, r in enumerate(rules)
@@ -139,15 +162,37 @@ def state_updates(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return ev.frame.select("record_key", "task_id", "monitor_id", "seq", F.inline(per_rule))
 
 
-def start(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet",
-          available_now: bool = True, name: str | None = None) -> StreamingQuery:
+def start(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet", available_now: bool = True,
+          partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append a stream to a file sink with its own checkpoint."""
     writer = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    if name:
-        writer = writer.queryName(name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return writer.outputMode("append").start()
+
+
+def start_merged(changes: DataFrame, table: MergedTable, checkpoint: str) -> StreamingQuery:
+    """Bring a merged table up to date after every micro-batch of changes."""
+    return (
+        changes.writeStream.foreachBatch(table.add)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
+def start_service(messages: DataFrame, configured: Sequence[ConfiguredRule], out: str, *,
+                  order: Sequence[str] = ARRIVAL, available_now: bool = False) -> list[StreamingQuery]:
+    """The alerting service from topic to alerts, over files.
+
+    Appends each rule's alerts as JSON lines to ``out/alerts/topic=<its topic>`` and
+    rejected messages to ``out/quarantine``.  Started again with the same ``out``, it
+    resumes windows, open alerts and progress.  With ``available_now`` the queries stop
+    once they have read all that is there.
+    """
+    alerts_out = start(routed_alerts(messages, configured, order=order), f"{out}/alerts", f"{out}/_checkpoints/alerts",
+                       fmt="json", partition_by=["topic"], available_now=available_now)
+    rejects = start_table(decoded(messages)[1], f"{out}/quarantine", f"{out}/_checkpoints/quarantine", available_now=available_now)
+    return [alerts_out, rejects]
 
 
 def run(query: StreamingQuery) -> None:
@@ -158,16 +203,18 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def kafka_alert_writer(alert_rows: DataFrame, bootstrap_servers: str, topic: str,
-                       checkpoint: str) -> StreamingQuery:
-    """Publish alert messages to a Kafka topic, keyed by stream name."""
+def kafka_alert_writer(alert_rows: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str | None = None) -> StreamingQuery:
+    """Publish alert messages to Kafka, keyed by stream name.
+
+    All go to ``topic`` if it is given, else each to the one in its ``topic`` column.
+    """
     if ":" not in bootstrap_servers:
         raise ValueError("bootstrap_servers must be host:port")
+    to = F.col("topic") if topic is None else F.lit(topic)
     return (
-        alert_rows.select(F.col("msg_key").alias("key"), "value")
+        alert_rows.select(to.alias("topic"), F.col("msg_key").alias("key"), "value")
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
         .option("checkpointLocation", checkpoint)
         .start()
     )

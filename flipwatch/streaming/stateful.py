@@ -1,113 +1,102 @@
 """Keyed stateful rule evaluation for streams.
 
-One ``applyInPandasWithState`` call evaluates every rule: rows are grouped by
-series, each group's rows of the micro-batch are sorted by ``seq`` and folded
-into the series' state (see :mod:`flipwatch.streaming.fold`).  Rows whose
-``seq`` is not above the last one folded are dropped, so copies of a message
-count once even when they straddle micro-batches.  Verdict and flip columns
-come out per row; alert rows and JSON are then built in the JVM exactly as in
-batch.
+One ``applyInPandasWithState`` call evaluates every rule.  Spark computes each rule's
+inputs, so that only flags and tested values go to Python; there the rows of a series are
+put in order and folded into its state (see :mod:`flipwatch.streaming.fold`).  Alert rows
+and JSON are built from the result just as in batch.
+
+A task holds the rows that one series has in one micro-batch, so the size of micro-batches
+bounds its memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from flipwatch.operators.detect import Evaluated
-from flipwatch.rules import Rule
+from flipwatch.operators.detect import PAYLOAD_TIMES, Evaluated
+from flipwatch.rules import KOfNRule, MovingAverageRule, Rule, measure
 from flipwatch.schema import ORDER_COLUMN, SERIES_KEYS
 from flipwatch.streaming.fold import fold_series
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_seq", T.LongType()),
-    T.StructField("rules", T.ArrayType(T.StructType([
-        T.StructField("tag", T.StringType()),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-        T.StructField("missing", T.ArrayType(T.BooleanType())),
-        T.StructField("exceeded", T.BooleanType()),
-    ]))),
-])
+# ``ends`` holds the last position folded from each topic partition.
+STATE_SCHEMA = (
+    "ends array<struct<topic_partition: int, seq: long>>, "
+    "rules array<struct<tag: string, `values`: array<double>, missing: array<boolean>, exceeded: boolean>>"
+)
+NO_TIME = PAYLOAD_TIMES[0] - 1  # stands for a payload time that is null or out of range
+
 
+def input_columns(rule: Rule, i: int) -> list[Column]:
+    """What rule number ``i`` reads from a sample, as doubles."""
+    if isinstance(rule, KOfNRule):
+        inputs = [rule.breach()]
+    elif isinstance(rule, MovingAverageRule):
+        inputs = [measure(rule.metric)]
+    else:
+        inputs = [F.col(c) for c in rule.columns]
+    return [c.cast("double").alias(f"_x{i}_{j}") for j, c in enumerate(inputs)]
 
-def _output_schema(n_rules: int) -> T.StructType:
-    fields = [
-        T.StructField("seq", T.LongType()),
-        T.StructField("record_key", T.StringType()),
-        T.StructField("task_id", T.LongType()),
-        T.StructField("monitor_id", T.LongType()),
-        T.StructField("timestamp", T.LongType()),
-    ]
-    fields += [T.StructField(f"_v{i}", T.BooleanType()) for i in range(n_rules)]
-    fields += [T.StructField(f"_c{i}", T.BooleanType()) for i in range(n_rules)]
-    return T.StructType(fields)
 
+def rule_inputs(rules: Sequence[Rule], rows: pd.DataFrame) -> list[np.ndarray]:
+    """Per rule, its :func:`input_columns` as one array."""
+    names = [[c for c in rows.columns if c.startswith(f"_x{i}_")] for i in range(len(rules))]
+    return [rows[n].to_numpy(dtype="float64") for n in names]
 
-def _nullable_long(value, n: int) -> pd.array:
-    if value is None or (isinstance(value, float) and value != value):
-        return pd.array([None] * n, dtype="Int64")
-    return pd.array([int(value)] * n, dtype="Int64")
 
+def _whole(value, n: int) -> pd.array:
+    return pd.array([None if pd.isna(value) else int(value)] * n, dtype="Int64")
 
-def make_fold(rules: Sequence[Rule]):
-    rules = list(rules)
 
+def make_fold(rules: Sequence[Rule], order: Sequence[str], flips_only: bool):
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        last_seq = None
-        entries: dict[str, tuple] = {}
-        if state.exists:
-            last_seq, stored = state.get
-            for e in stored or []:
-                entries[e["tag"]] = (e["values"] or [], e["missing"] or [], e["exceeded"])
-        pdf = pdf.sort_values(ORDER_COLUMN, kind="stable").drop_duplicates(ORDER_COLUMN, keep="first")
-        if last_seq is not None:
-            pdf = pdf[pdf[ORDER_COLUMN] > last_seq]
-        if pdf.empty:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        ends, entries = state.get if state.exists else ([], [])
+        ends = {e["topic_partition"]: e["seq"] for e in ends}
+        entries = {e["tag"]: (e["values"], e["missing"], e["exceeded"]) for e in entries}
+        for partition, end in ends.items():
+            rows = rows[(rows["topic_partition"] != partition) | (rows["seq"] > end)]
+        rows = rows.drop_duplicates(["topic_partition", "seq"]).sort_values([*order, "topic_partition"])
+        if rows.empty:
             return
-        verdicts, flips, new_entries = fold_series(rules, pdf, entries)
-        state.update((int(pdf[ORDER_COLUMN].iloc[-1]), [
-            (tag, values, missing, exceeded) for tag, values, missing, exceeded in new_entries
-        ]))
-        n = len(pdf)
-        out = {
-            "seq": pdf[ORDER_COLUMN].astype("int64").to_numpy(),
-            "record_key": [key[0]] * n,
-            "task_id": _nullable_long(key[1], n),
-            "monitor_id": _nullable_long(key[2], n),
-            "timestamp": pd.array(pd.to_numeric(pdf["timestamp"], errors="coerce"), dtype="Int64")
-            if "timestamp" in pdf else pd.array([None] * n, dtype="Int64"),
-        }
-        for i, v in enumerate(verdicts):
-            out[f"_v{i}"] = v
-        for i, c in enumerate(flips):
-            out[f"_c{i}"] = c
-        yield pd.DataFrame(out)
+        verdicts, flips, entries = fold_series(rules, rule_inputs(rules, rows), entries)
+        ends.update(rows.groupby("topic_partition")["seq"].max().items())
+        state.update(([(int(p), int(s)) for p, s in ends.items()], [(tag, *entry) for tag, entry in entries.items()]))
+        out = rows[["seq", "topic_partition", "timestamp"]].assign(
+            record_key=key[0], task_id=_whole(key[1], len(rows)), monitor_id=_whole(key[2], len(rows)),
+            **{f"_v{i}": v for i, v in enumerate(verdicts)}, **{f"_c{i}": c for i, c in enumerate(flips)})
+        yield out[np.any(flips, axis=0)] if flips_only else out
 
     return fold
 
 
-def evaluate_stream(samples: DataFrame, rules: Sequence[Rule]) -> Evaluated:
+def evaluate_stream(samples: DataFrame, rules: Sequence[Rule], *, order: Sequence[str] = (ORDER_COLUMN,),
+                    flips_only: bool = False) -> Evaluated:
     """Per-row verdicts and flips of ``rules`` over a stream of typed samples.
 
-    Only the key, order, ``timestamp`` and rule input columns go into the
-    stateful operator.
+    ``samples`` also needs ``topic_partition``, which with ``seq`` tells messages apart:
+    one at or before the last position folded from its partition is a copy and counts
+    once, while a series that moves to a partition with lower positions goes on.
+    ``order`` names the columns that order a series within a micro-batch.  With
+    ``flips_only``, only samples that flip a verdict come out.
     """
-    rules = list(rules)
-    needed = list(SERIES_KEYS) + [ORDER_COLUMN, "timestamp"]
-    for r in rules:
-        for s in r.sources:
-            if s not in needed:
-                needed.append(s)
-    out = samples.select(*needed).groupBy(*SERIES_KEYS).applyInPandasWithState(
-        make_fold(rules),
-        outputStructType=_output_schema(len(rules)),
+    rules = tuple(rules)
+    time = F.when(F.col("timestamp").between(*PAYLOAD_TIMES), F.col("timestamp"))
+    extra = [c for c in order if c != ORDER_COLUMN and c != "topic_partition"]
+    slim = samples.select(
+        *SERIES_KEYS, ORDER_COLUMN, F.coalesce("topic_partition", F.lit(-1)).alias("topic_partition"), *extra,
+        F.coalesce(time, F.lit(NO_TIME)).alias("timestamp"), *[c for i, r in enumerate(rules) for c in input_columns(r, i)])
+    flags = "".join(f", _v{i} boolean, _c{i} boolean" for i in range(len(rules)))
+    out = slim.groupBy(*SERIES_KEYS).applyInPandasWithState(
+        make_fold(rules, order, flips_only),
+        outputStructType="seq long, topic_partition int, timestamp long, record_key string, task_id long, monitor_id long" + flags,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return Evaluated(out, tuple(rules), tuple(SERIES_KEYS), ORDER_COLUMN)
+    return Evaluated(out, rules, tuple(SERIES_KEYS), ORDER_COLUMN)

@@ -5,25 +5,27 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flipwatch.plans import jobs
-from flipwatch.rules import builtin_rule, standard_pack
+from flipwatch.rules import builtin_rule, dmax_sustained_rule, standard_pack
 from flipwatch.schema import ALERT_COLUMNS
 from flipwatch.streaming import jobs as stream_jobs
 from flipwatch.streaming import service
 from flipwatch.streaming.fold import fold_series
+from flipwatch.streaming.stateful import input_columns, rule_inputs
 from tests.helpers import samples_frame, series
 
 
 def test_fold_is_split_invariant(spark, sf001):
     import numpy as np
 
-    pdf = jobs.read_probe_samples(spark, sf001).toPandas().sort_values("seq")
-    rules = standard_pack()
+    rules = [*standard_pack(), dmax_sustained_rule()]
+    samples = jobs.read_probe_samples(spark, sf001)
+    inputs = [c for i, r in enumerate(rules) for c in input_columns(r, i)]
+    pdf = samples.select("record_key", "task_id", "monitor_id", "seq", *inputs).toPandas().sort_values("seq")
     for _, g in pdf.groupby(["record_key", "task_id", "monitor_id"], dropna=False):
-        whole, _, _ = fold_series(rules, g, {})
+        whole, _, _ = fold_series(rules, rule_inputs(rules, g), {})
         entries, parts = {}, [[] for _ in rules]
-        for idx in np.array_split(np.arange(len(g)), 4):
-            v, _, new = fold_series(rules, g.iloc[idx], entries)
-            entries = {t: (a, b, c) for t, a, b, c in new}
+        for idx in np.array_split(np.arange(len(g)), min(4, len(g))):
+            v, _, entries = fold_series(rules, rule_inputs(rules, g.iloc[idx]), entries)
             for i in range(len(rules)):
                 parts[i].extend(v[i].tolist())
         for i in range(len(rules)):
