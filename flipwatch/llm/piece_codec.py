@@ -11,8 +11,8 @@ from __future__ import annotations
 import hashlib
 import re
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -46,14 +46,15 @@ class PieceCodec:
         places = {score: k for k, score in enumerate(sorted({sp.get_score(i) for i in self.pieces.values()}, reverse=True))}
         self.order = {p: places[sp.get_score(i)] for p, i in self.pieces.items()}
         self.byte_ids = {int(sp.id_to_piece(i)[3:5], 16): i for i in special if sp.is_byte(i)}
-        self.unknown, self.end = sp.unk_id(), sp.eos_id()
+        self.unknown, self.end_bytes = sp.unk_id(), np.array([sp.eos_id()], "i4").tobytes()
         self.raw = [b"" if sp.is_control(i) else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
         for value, i in self.byte_ids.items():
             self.raw[i] = bytes([value])
         self.raw[self.unknown] = " ⁇ ".encode()
         # Text is cut where no piece reaches across, and the parts are encoded alone.
         self.words = re.compile(next(cut for cut, crossing in CUTS if not any(map(re.compile(crossing).search, self.pieces))))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.spaced = not any(map(re.compile(rf"[^{SPACE}]{SPACE}").search, self.pieces))
+        self.known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, merging the best-scored adjacent pair first, leftmost on ties."""
@@ -102,19 +103,30 @@ class PieceCodec:
                 heappush(agenda, (order[p], first, left, stop))
         return [word[i:stop] for i, stop in enumerate(end) if stop]
 
-    def encode(self, text: str) -> list[int]:
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= MEMORY_CHARS:
+            if len(self.known) >= MEMORY_WORDS:
+                self.known.clear()
+            self.known[word] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word that is not remembered, put together from those of its parts."""
+        parts = []
+        for part in self.words.findall(word):
+            ids = self.known.get(part)
+            parts.append(self._remember(part, np.array(self.merge(part), "i4").tobytes()) if ids is None else ids)
+        return parts[0] if len(parts) == 1 else self._remember(word, b"".join(parts))
+
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, followed by the end id."""
-        known, words = self.known, self.words.findall(self.library.normalize(text))
-        parts = list(map(known.get, words))
-        if None in parts:
-            for i, word in enumerate(words):
-                if parts[i] is None:
-                    parts[i] = known.get(word) or tuple(self.merge(word))
-                    if len(word) <= MEMORY_CHARS:
-                        if len(known) >= MEMORY_WORDS:
-                            known.clear()
-                        known[word] = parts[i]
-        return [*chain.from_iterable(parts), self.end]
+        text = self.library.normalize(text)
+        # A normalised text has no plain spaces, so they can mark where words begin.
+        words = text.replace(SPACE, " " + SPACE).replace(SPACE + " ", SPACE).split(" ") if self.spaced else [text]
+        found = list(map(self.known.get, words))
+        if None in found:
+            found = [self._word(w) if ids is None else ids for w, ids in zip(words, found)]
+        return np.frombuffer(b"".join([*found, self.end_bytes]), "i4")
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; the space put before the first word is left out."""
@@ -147,11 +159,13 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
         codec = codec_of(model)
 
         def apply(texts):
-            ids = [codec.encode(t) for t in texts]
+            coded = [codec.encode(t) for t in texts]
+            ends = np.cumsum([0, *map(len, coded)], dtype="i4")
+            ids = [c.tolist() for c in coded]
             decoded = [codec.decode(i) for i in ids]
             theirs = codec.library.encode(texts, add_eos=True, num_threads=1)
             back = codec.library.decode(theirs, num_threads=1)
-            return {"ids": pa.array(ids, pa.list_(pa.int32())), "decoded": decoded,
+            return {"ids": pa.ListArray.from_arrays(ends, np.concatenate(coded)), "decoded": decoded,
                     "library_agrees": [a == b and c == d for a, b, c, d in zip(ids, theirs, decoded, back)]}
 
         return apply

@@ -104,7 +104,7 @@ def test_pieces_equal_the_library(spark, odd_docs):
     with open(default_piece_model(), "rb") as f:
         codec = piece_codec.PieceCodec(f.read())
     for text in ["  a  b ", "日本 ﬁ▁x </s> <0x0A>", "a" * 500, "it's 3²½ x_y", "🙂\x00"]:
-        assert codec.encode(text) == codec.library.encode(text, add_eos=True)
+        assert codec.encode(text).tolist() == codec.library.encode(text, add_eos=True)
         assert codec._merge_long(text) == codec._merge_short(text)
 
 
