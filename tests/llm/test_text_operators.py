@@ -103,7 +103,9 @@ def test_pieces_equal_the_library(spark, odd_docs):
     assert all(r.library_agrees for r in rows.values()) and rows[1].ids == [2]
     with open(default_piece_model(), "rb") as f:
         codec = piece_codec.PieceCodec(f.read())
-    for text in ["  a  b ", "日本 ﬁ▁x </s> <0x0A>", "a" * 500, "it's 3²½ x_y", "🙂\x00"]:
+    rng = np.random.default_rng(4)
+    mixed = ["".join(rng.choice(list("  ▁\n\tab,.É7²\u3000é"), 60)) for _ in range(200)]
+    for text in ["  a  b ", "日本 ﬁ▁x </s> <0x0A>", "a" * 500, "it's 3²½ x_y", "🙂\x00", *mixed]:
         assert codec.encode(text).tolist() == codec.library.encode(text, add_eos=True)
         assert codec._merge_long(text) == codec._merge_short(text)
 
