@@ -2,8 +2,9 @@
 
 Texts are weighted sets of five-word shingles.  Copies of one text are represented once.
 Documents that share a band of their signatures meet in a bucket.  Members of a small
-bucket are all compared exactly; those of a large one only with central documents, which
-link a group without comparing all of its pairs.
+bucket are all compared exactly; those of a large one first with central documents, which
+link most groups without comparing all of their pairs.  Where members of a large bucket
+are still in several classes, they are compared across classes until no pair is left.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from flipwatch.session import ship_package
 WORDS = 5  # words in a shingle
 BANDS, ROWS = 48, 8  # a pair of similarity 0.8 shares a band with probability 0.9998
 FEW = 8  # documents of a bucket that are all compared with each other
+HUBS = 16  # documents of the largest unfinished bucket that all others are first compared with
+TURNS = 1 << 30  # documents become hubs in the order of a hash below this number
 SLICE_WORDS = 100_000
 # Up to this many ids (about 16 bytes each) are sent to every executor to pick the texts to
 # compare; beyond it the texts are shuffled.
@@ -68,10 +71,11 @@ def _band_hashes(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def bands(docs: DataFrame) -> DataFrame:
-    """``doc_id``, two hashes of the words, and ``bands``; texts without words are absent."""
+    """``doc_id``, two hashes of the words, the number ``size`` of shingles, and ``bands``; texts without words are absent."""
     ship_package(docs.sparkSession)
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words")).select(
-        "doc_id", F.xxhash64("words").alias("k1"), F.xxhash64("words", F.lit("second")).alias("k2"), "words")
+        "doc_id", F.xxhash64("words").alias("k1"), F.xxhash64("words", F.lit("second")).alias("k2"),
+        F.greatest(F.size("words") - (WORDS - 1), F.lit(1)).alias("size"), "words")
 
     def run(batches):
         for batch in batches:
@@ -84,12 +88,12 @@ def bands(docs: DataFrame) -> DataFrame:
                 full = [i for i in range(start, stop) if len(texts[i])]
                 if full:
                     found = _band_hashes([texts[i] for i in full])
-                    part = batch.select(["doc_id", "k1", "k2"]).take(pa.array(full))
+                    part = batch.select(["doc_id", "k1", "k2", "size"]).take(pa.array(full))
                     lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, BANDS, dtype="i4"), found.reshape(-1))
-                    yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "k1", "k2", "bands"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "k1", "k2", "size", "bands"])
                 start = stop
 
-    return hashed.mapInArrow(run, "doc_id long, k1 long, k2 long, bands array<long>")
+    return hashed.mapInArrow(run, "doc_id long, k1 long, k2 long, size int, bands array<long>")
 
 
 def buckets(members: DataFrame) -> DataFrame:
@@ -98,16 +102,14 @@ def buckets(members: DataFrame) -> DataFrame:
     return members.join(sizes, "band")
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs of documents (``a`` < ``b``) to compare, from their ``bands``.
+def candidates(met: DataFrame) -> DataFrame:
+    """Pairs of documents (``a`` < ``b``) to compare first, from their buckets.
 
     A document meets all others of a small bucket.  In a larger one it meets the most
     central document, the one that shares most bands with others, and again in the
     smaller bucket of those that also share its next large band.  So pairs grow with the
     number of documents, however many of them are alike.
     """
-    members = signed.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    met = stored(buckets(members), "buckets")
     follow = F.lead("band").over(Window.partitionBy("a").orderBy("band"))
     finer = met.where(F.col("n") > FEW).select("a", "band", follow.alias("next")).where("next IS NOT NULL")
     every = met.select("band", "a", "n").union(
@@ -141,6 +143,39 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
     return both.mapInArrow(run, "a long, b long")
 
 
+def linked_classes(met: DataFrame, links: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The components of ``links`` and of all further links within large buckets.
+
+    Only buckets whose members are in several classes go on.  In each round some members
+    are hubs, which all members of other classes are compared with; every pair has its
+    turn once.  Texts too different in length to be similar are not compared.
+    """
+    classes = stored(components(links), "classes")
+    rest = met.where(F.col("n") > FEW).withColumn("turn", F.pmod(F.xxhash64("a"), F.lit(TURNS)))
+    served, grown = 0, True
+    while served < TURNS:
+        if grown:
+            placed = rest.select("band", "a", "size", "n", "turn").join(classes, rest["a"] == classes["node"], "left").select(
+                "band", "a", "size", "n", "turn", F.coalesce("component", "a").alias("class"))
+            placed = stored(placed, "unfinished")
+            split = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
+            rest = stored(placed.join(split, "band", "left_semi"), "unfinished")
+            largest = rest.agg(F.max("n")).first()[0]
+            if largest is None:
+                break
+        until = min(TURNS, max(8 * served, HUBS * TURNS // largest))
+        hubs = rest.where(F.col("turn").between(served, until - 1)).alias("h")
+        pairs = rest.alias("m").join(hubs, F.expr(
+            "m.band = h.band AND m.class != h.class AND (m.turn > h.turn OR m.turn = h.turn AND m.a > h.a)"
+            f" AND least(m.size, h.size) / greatest(m.size, h.size) >= {float(threshold)}D"))
+        pairs = stored(pairs.select(F.least("m.a", "h.a").alias("a"), F.greatest("m.a", "h.a").alias("b")).distinct(), "pairs")
+        found = stored(similar_pairs(pairs, texts, threshold), "links")
+        served, grown = until, not found.isEmpty()
+        if grown:
+            classes = stored(components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "classes")
+    return classes
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every document with the class of near-duplicates that it belongs to.
 
@@ -152,12 +187,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = stored(bands(docs), "signatures")
     same = stored(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("first")), "same-texts")
     firsts = signed.join(same, (signed["doc_id"] == same["first"]) & (signed["k1"] == same["k1"]) & (signed["k2"] == same["k2"]), "left_semi")
-    pairs = stored(candidates(firsts.dropDuplicates(["doc_id"])), "pairs")
+    members = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("a"), "size", F.explode("bands").alias("band"))
+    met = stored(buckets(members), "buckets")
+    pairs = stored(candidates(met), "pairs")
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pairs")
     if involved.count() <= BROADCAST_IDS:
         involved = F.broadcast(involved)
     texts = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-    classes = components(similar_pairs(pairs, texts, threshold))
+    classes = linked_classes(met, similar_pairs(pairs, texts, threshold), texts, threshold)
     first_class = same.join(classes, same["first"] == classes["node"], "left").select("k1", "k2", F.coalesce("component", "first").alias("class_id"))
     found = signed.join(stored(first_class, "classes"), ["k1", "k2"]).select("doc_id", "class_id")
     return (

@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert near_dedup.near_duplicates(odd_docs.where("false")).count() == 0
 
 
+def test_pairs_among_many_pages_of_one_template_are_linked(spark):
+    rng = np.random.default_rng(5)
+    new = lambda n: ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n)]
+    template, texts = new(300), {}
+    for pair in range(40):
+        shared = new(10)
+        texts |= {2 * pair + k: " ".join(template + shared + new(33)) for k in range(2)}
+    got = near_dedup.near_duplicates(spark.createDataFrame([(i, t, "") for i, t in texts.items()], DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in texts}
+
+
 def test_leaks_are_found_with_other_numbers_and_consistent_slots(spark, odd_docs):
     item = "at 12 and again at 12 the small train leaves and needs 40 minutes to the old town"
     changed = item.replace("12", "7").replace("40", "55")
