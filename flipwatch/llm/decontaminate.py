@@ -40,27 +40,43 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(marked(text)), r"[^\p{L}\p{M}0-9#:]+"), "")
 
 
-def windows(texts: DataFrame, id_column: str, size: int) -> DataFrame:
-    """Each run of ``size`` template words of each text.
+def value_of(word: Column) -> Column:
+    """The word without the mark of its slot."""
+    return F.substring_index(word, ":", -1)
 
-    Returns the id, ``at`` (position), ``n`` (windows of the text), ``h`` (hash
-    of the template) and ``slots`` (marked values, null if the text has none).
+
+def windows(texts: DataFrame, id_column: str, size: int, lengths: list[int] | None = None) -> DataFrame:
+    """Each run of template words of each text, for every one of ``lengths``.
+
+    Without ``lengths``, runs have ``size`` words, and a shorter text is one run.  Returns
+    the id, ``at`` (position), ``n`` (runs of the text), ``length``, ``h`` and ``slots``
+    (marked values, null if the text has none).  ``h`` is a hash of the template where at
+    least half of ``size`` words are no slots, else of the actual words.  The first word
+    counts as no slot here, as its mark depends on what stands before it.
     """
     words = texts.select(id_column, words_of(F.col("text")).alias("words"))
-    template = F.transform("words", lambda w: F.xxhash64(F.substring_index(w, ":", 1)))
-    typed = words.select(id_column, "words", template.alias("t"),
-                         F.exists("words", lambda w: w.startswith("#")).alias("has"))
-    each = F.expr(f"""
-        transform(CASE WHEN size(t) >= {size} THEN sequence(1, size(t) - {size - 1}) ELSE array() END,
-                  i -> named_struct('n', size(t) - {size - 1}, 'h', xxhash64(slice(t, i, {size})),
-                       'slots', CASE WHEN has THEN filter(slice(words, i, {size}), w -> startswith(w, '#')) END))""")
-    return typed.select(id_column, F.posexplode(each).alias("at", "w")).select(id_column, "at", "w.n", "w.h", "w.slots")
+    marks = F.transform("words", lambda w: F.when(w.startswith("#"), w).otherwise(""))
+    typed = words.where(F.size("words") > 0).select(
+        id_column, marks.alias("marks"),
+        F.transform("words", lambda w: F.xxhash64(F.substring_index(w, ":", 1))).alias("t"),
+        F.transform("words", lambda w: F.xxhash64(value_of(w))).alias("v"),
+        F.transform("words", lambda w: w.startswith("#").cast("int")).alias("f"),
+    ).withColumn("all", F.size(F.array_remove("f", 0)))
+    runs = ", ".join(f"""
+        transform(CASE WHEN size(t) >= {k} THEN sequence(1, size(t) - {k} + 1) ELSE array() END,
+                  i -> named_struct('n', size(t) - {k} + 1, 'length', {k},
+                       'h', xxhash64(CASE WHEN ({k} - all) * 2 < {size} AND ({k} - size(array_remove(slice(f, i + 1, {k} - 1), 0))) * 2 < {size}
+                                          THEN slice(v, i, {k}) ELSE slice(t, i, {k}) END),
+                       'slots', CASE WHEN all > 0 THEN array_remove(slice(marks, i, {k}), '') END))"""
+                     for k in lengths or [f"least(size(t), {size})"])
+    return typed.select(id_column, F.posexplode(F.expr(f"concat({runs})")).alias("at", "w")).select(id_column, "at", "w.*")
 
 
 def consistent(theirs: Column, ours: Column) -> Column:
-    """Whether every distinct value of ``theirs`` stands for one value of ``ours``."""
-    pairs = F.array_distinct(F.zip_with(theirs, ours, lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
-    return F.coalesce(F.size(pairs) == F.size(F.array_distinct(theirs)), F.lit(True))
+    """Whether every distinct value of ``theirs`` stands for one value of ``ours``, unmarked ones for themselves."""
+    pairs = F.zip_with(theirs, ours, lambda a, b: F.struct(a.alias("a"), value_of(b).alias("b")))
+    one_each = F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(theirs))
+    return F.coalesce(one_each & F.forall(pairs, lambda p: p["a"].startswith("#") | (p["a"] == p["b"])), F.lit(True))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_coverage: float = 0.25) -> DataFrame:
@@ -68,22 +84,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_coverag
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  A pair is returned when at least ``min_coverage`` of the item's
-    windows of ``size`` template words match; windows with more slots than
-    words never match.  Columns: ``doc_id``, ``item_id``, ``matched`` and
-    ``coverage`` of the item's windows, and ``same_values`` (no slot was
-    changed).  Texts of fewer than ``size`` words, null texts and empty tables
-    give no pairs; repeated rows give one pair.
+    windows of ``size`` template words match; an item with fewer words is one
+    window.  Slots may have other values only in windows with at least half of
+    ``size`` other words, as a template of little else fits too many texts.
+    Columns: ``doc_id``, ``item_id``, ``matched`` and ``coverage`` of the item's
+    windows, and ``same_values`` (no slot was changed).  Texts without words,
+    null texts and empty tables give no pairs; repeated rows give one pair.
     """
+    slots = F.coalesce("slots", F.array().cast("array<string>"))
+    free = (F.col("length") - F.size(slots)) * 2 >= size
     theirs = stored(
         windows(benchmark.select("item_id", "text").distinct(), "item_id", size)
-        .where(F.coalesce(F.size("slots"), F.lit(0)) * 2 <= size)
-        .select("item_id", F.col("at").alias("item_at"), "n", "h", F.col("slots").alias("item_slots")),
+        .select("item_id", F.col("at").alias("item_at"), "n", "length", "h", F.transform(slots, value_of).alias("item_values"),
+                F.when(free, slots).otherwise(F.transform(slots, value_of)).alias("item_slots")),
         "benchmark-windows",
     )
     few = theirs.count() <= BROADCAST_WINDOWS
-    ours = windows(docs, "doc_id", size).select("doc_id", "h", "slots")
+    lengths = sorted(r.length for r in theirs.select("length").distinct().collect())
+    ours = windows(docs, "doc_id", size, lengths or [size]).select("doc_id", "h", "slots")
+    theirs = theirs.drop("length")
     hits = ours.join(F.broadcast(theirs) if few else theirs, "h").where(consistent(F.col("item_slots"), F.col("slots")))
-    same = F.coalesce(F.col("item_slots"), F.array()) == F.coalesce(F.col("slots"), F.array())
+    same = F.col("item_values") == F.transform(slots, value_of)
     return (
         hits.groupBy("doc_id", "item_id", "item_at").agg(F.max("n").alias("n"), F.max(same).alias("same"))
         .groupBy("doc_id", "item_id")

@@ -86,6 +86,16 @@ def test_leaks_are_found_with_other_numbers_and_consistent_slots(spark, odd_docs
     assert decontaminate.drop_contaminated(docs, benchmark).where("doc_id IN (10, 11)").count() == 0
 
 
+def test_leaks_of_short_items_and_of_items_full_of_numbers_are_found(spark):
+    series = "Add 12 15 18 21 24 27 30 33 36 39 and 42"
+    items = {1: series, 2: "Why do leaves turn red?", 3: "The Old Man And The Sea By Ernest Hemingway Was Read"}
+    texts = {1: f"Next task. {series}. Done.", 2: "They asked: Why do leaves turn red? Nobody knew.", 3: f"We saw: {items[3]}",
+             4: "Add 1 2 3 4 5 6 7 8 9 10 and 11", 5: "Why do leaves turn brown?"}
+    docs = spark.createDataFrame([(i, t, "") for i, t in texts.items()], DOCS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3)} and all(r.same_values for r in found)
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark, odd_docs):
     # Made-up personal data.
     secret = "Mail ann.b7@host.example or +1 (974) 555-3436, card 4539578763621486, born 1984-02-29, from 10.250.3.77."
