@@ -24,11 +24,12 @@ UNITS = ("mm|cm|km|kg|mg|ml|kB|MB|GB|Hz|kW|m|g|l|s|h|min|seconds?|minutes?|hours
 def marked(text: Column) -> Column:
     """The text with slots marked as ``#num:12``, ``#unit:km`` and ``#name:Ada``.
 
-    A name is a capitalised word after a lower-case letter or comma, so not at
-    the start of a sentence.
+    A name is a capitalised word after a lower-case letter or comma.  One at the
+    start of a sentence may be a name or not and becomes ``#name::Ada``.
     """
     plain = F.translate(F.coalesce(text, F.lit("")), "#:", "  ")
     named = F.regexp_replace(plain, r"(\p{Lu})(?<=[\p{Ll},;] .)(\p{L}*)", "#name:$1$2")
+    named = F.regexp_replace(named, r"(\p{Lu})(?<![\p{L}\p{M}\p{N}:] .|[\p{L}\p{M}\p{N}:].)", "#name::$1")
     joined = F.regexp_replace(named, r"(?<=[0-9])[.,](?=[0-9])", "")
     numbered = F.regexp_replace(joined, r"([0-9]+)", " #num:$1 ")
     measured = F.regexp_replace(numbered, rf"(#num:[0-9]+) +({UNITS})(?!\p{{L}})", "$1 #unit:$2")
@@ -51,8 +52,8 @@ def windows(texts: DataFrame, id_column: str, size: int, lengths: list[int] | No
     Without ``lengths``, runs have ``size`` words, and a shorter text is one run.  Returns
     the id, ``at`` (position), ``n`` (runs of the text), ``length``, ``h`` and ``slots``
     (marked values, null if the text has none).  ``h`` is a hash of the template where at
-    least half of ``size`` words are no slots, else of the actual words.  The first word
-    counts as no slot here, as its mark depends on what stands before it.
+    least half of ``size`` words are no slots, else of the actual words.  First words, of
+    the run or of a sentence, count as no slots here.
     """
     words = texts.select(id_column, words_of(F.col("text")).alias("words"))
     marks = F.transform("words", lambda w: F.when(w.startswith("#"), w).otherwise(""))
@@ -60,14 +61,14 @@ def windows(texts: DataFrame, id_column: str, size: int, lengths: list[int] | No
         id_column, marks.alias("marks"),
         F.transform("words", lambda w: F.xxhash64(F.substring_index(w, ":", 1))).alias("t"),
         F.transform("words", lambda w: F.xxhash64(value_of(w))).alias("v"),
-        F.transform("words", lambda w: w.startswith("#").cast("int")).alias("f"),
-    ).withColumn("all", F.size(F.array_remove("f", 0)))
+        F.transform("words", lambda w: (w.startswith("#") & ~w.contains("::")).cast("int")).alias("f"),
+    ).withColumns({"all": F.size(F.array_remove("f", 0)), "has": F.size(F.array_remove("marks", "")) > 0})
     runs = ", ".join(f"""
         transform(CASE WHEN size(t) >= {k} THEN sequence(1, size(t) - {k} + 1) ELSE array() END,
                   i -> named_struct('n', size(t) - {k} + 1, 'length', {k},
                        'h', xxhash64(CASE WHEN ({k} - all) * 2 < {size} AND ({k} - size(array_remove(slice(f, i + 1, {k} - 1), 0))) * 2 < {size}
                                           THEN slice(v, i, {k}) ELSE slice(t, i, {k}) END),
-                       'slots', CASE WHEN all > 0 THEN array_remove(slice(marks, i, {k}), '') END))"""
+                       'slots', CASE WHEN has THEN array_remove(slice(marks, i, {k}), '') END))"""
                      for k in lengths or [f"least(size(t), {size})"])
     return typed.select(id_column, F.posexplode(F.expr(f"concat({runs})")).alias("at", "w")).select(id_column, "at", "w.*")
 
@@ -79,6 +80,19 @@ def consistent(theirs: Column, ours: Column) -> Column:
     return F.coalesce(one_each & F.forall(pairs, lambda p: p["a"].startswith("#") | (p["a"] == p["b"])), F.lit(True))
 
 
+def common_openers(slots: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row with the sentence openers among ``slots`` that are no names.
+
+    Those are the words that ``texts`` also have in lower case, in at least a tenth as
+    many texts as capitalised.
+    """
+    openers = slots.select(F.explode("slots").alias("w")).where(F.col("w").contains("::")).select(value_of(F.col("w")).alias("word")).distinct()
+    seen = texts.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{M}]+"))).alias("w")).withColumn("word", F.lower("w"))
+    lower = F.count_if(F.col("w") == F.col("word"))
+    counts = seen.join(openers, "word", "left_semi").groupBy("word").agg(lower.alias("lower"), F.count(F.lit(1)).alias("n"))
+    return stored(counts.where("lower > 0 AND lower * 10 >= n - lower").agg(F.collect_set("word").alias("common")), "common-words")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_coverage: float = 0.25) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -92,11 +106,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_coverag
     null texts and empty tables give no pairs; repeated rows give one pair.
     """
     slots = F.coalesce("slots", F.array().cast("array<string>"))
-    free = (F.col("length") - F.size(slots)) * 2 >= size
+    items = benchmark.select("item_id", F.regexp_replace("text", r"^[^\p{L}\p{N}]+", "").alias("start")).distinct()
+    # The first word may have a capital in one text and none in the other.
+    first, rest = F.substring("start", 1, 1), F.expr("substring(start, 2)")
+    items = items.select("item_id", F.explode(F.array(F.concat(F.lower(first), rest), F.concat(F.upper(first), rest))).alias("text"))
+    parts = stored(windows(items, "item_id", size).distinct(), "benchmark-windows")
+    common = common_openers(parts, docs.select("text").union(benchmark.select("text")))
+    known = F.transform(slots, lambda w: F.when(w.contains("::") & F.array_contains("common", value_of(w)), value_of(w)).otherwise(w))
+    values = F.transform(slots, value_of)
+    free = (F.col("length") - F.size(F.filter("known", lambda w: w.startswith("#")))) * 2 >= size
     theirs = stored(
-        windows(benchmark.select("item_id", "text").distinct(), "item_id", size)
-        .select("item_id", F.col("at").alias("item_at"), "n", "length", "h", F.transform(slots, value_of).alias("item_values"),
-                F.when(free, slots).otherwise(F.transform(slots, value_of)).alias("item_slots")),
+        parts.crossJoin(F.broadcast(common)).withColumn("known", known)
+        .select("item_id", F.col("at").alias("item_at"), "n", "length", "h", values.alias("item_values"),
+                F.when(free, F.col("known")).otherwise(values).alias("item_slots")),
         "benchmark-windows",
     )
     few = theirs.count() <= BROADCAST_WINDOWS
@@ -104,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_coverag
     ours = windows(docs, "doc_id", size, lengths or [size]).select("doc_id", "h", "slots")
     theirs = theirs.drop("length")
     hits = ours.join(F.broadcast(theirs) if few else theirs, "h").where(consistent(F.col("item_slots"), F.col("slots")))
-    same = F.col("item_values") == F.transform(slots, value_of)
+    same = F.col("item_values") == values
     return (
         hits.groupBy("doc_id", "item_id", "item_at").agg(F.max("n").alias("n"), F.max(same).alias("same"))
         .groupBy("doc_id", "item_id")

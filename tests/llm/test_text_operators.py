@@ -96,6 +96,15 @@ def test_leaks_of_short_items_and_of_items_full_of_numbers_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3)} and all(r.same_values for r in found)
 
 
+def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
+    items = [(1, "Tom has 3 apples. Ann has 5 apples. Bob has 2 apples."), (2, "What is the longest river in Asia?")]
+    texts = ["So: Eve has 4 apples. Max has 6 apples. Kim has 9 apples.", "They asked, What is the longest river in Asia?",
+             "We know what is the longest river in Asia.", "Volga is the longest river in Europe."]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.same_values) for r in found} == {(0, 1, False), (1, 2, True), (2, 2, True)}
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark, odd_docs):
     # Made-up personal data.
     secret = "Mail ann.b7@host.example or +1 (974) 555-3436, card 4539578763621486, born 1984-02-29, from 10.250.3.77."
