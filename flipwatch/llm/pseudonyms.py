@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# Card numbers as they are printed, the first one perhaps with three more digits or a security code.
+PRINTED = r"(?:[2-6][0-9]{3}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9A-Za-z])"
 # One pattern per kind, tried in this order.
 KINDS = {
     "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?i:token|secret|password|api_?key)\s*[=:]\s*\"?[A-Za-z0-9_-]{16,}\"?",
     "ip": r"(?<![0-9.])(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
-    "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "card": rf"(?<![0-9A-Za-z])(?:{PRINTED}|[0-9](?:[0-9]|[ -](?!{PRINTED})[0-9]){{12,18}}(?![0-9A-Za-z]))",
+    "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
 }
 ANY = "|".join(KINDS.values())
 # Dates are permuted among the 73,048 days from 1900-03-01; 73,048 = 184 x 397.
@@ -61,6 +63,17 @@ def _card(m: str, key: str) -> str:
     return f"element_at(transform(array({body}), b -> concat(b, {check})), 1)"
 
 
+def _card_and_code(m: str, key: str) -> str:
+    """The pseudonym of a card number, also with a security code behind it; without a valid number ``m`` stays."""
+    def valid(number):
+        return f"{luhn_sum(f"regexp_replace({number}, '[^0-9]', '')", 1)} % 10 = 0"
+
+    longer = f"{m} rlike '^[0-9]{{4}}([ -][0-9]{{4}}){{3}}[ -][0-9]{{3}}$'"
+    number = f"CASE WHEN {longer} AND NOT {valid(m)} THEN substring({m}, 1, 19) ELSE {m} END"
+    code = _characters(f"substring({m}, length(h) + 1)", key)
+    return f"element_at(transform(array({number}), h -> CASE WHEN {valid('h')} THEN concat({_card('h', key)}, {code}) ELSE {m} END), 1)"
+
+
 def _date(m: str, key: str) -> str:
     a, b = DAY_RANGES
     day = f"datediff(try_cast({m} as date), date'{FIRST_DAY}')"
@@ -77,14 +90,13 @@ def _address(m: str, key: str) -> str:
 
 def pseudonym(m: str, key: str) -> str:
     """SQL for the pseudonym of the match ``m``; numbers that fail their check digit stay."""
-    plain = f"regexp_replace({m}, '[^0-9]', '')"
     is_kind = {k: f"{m} rlike {_quoted('^(?:' + p + ')$')}" for k, p in KINDS.items()}
     secret = rf"regexp_extract({m}, '^(?i:token|secret|password|api_?key)\\s*[=:]\\s*\"?', 0)"
     return f"""CASE WHEN {is_kind['email']} THEN {_characters(m, key)}
         WHEN {is_kind['secret']} THEN {_characters(m, key, secret)}
         WHEN {is_kind['ip']} THEN {_address(m, key)}
         WHEN {is_kind['date']} THEN {_date(m, key)}
-        WHEN {is_kind['card']} THEN CASE WHEN {luhn_sum(plain, 1)} % 10 = 0 THEN {_card(m, key)} ELSE {m} END
+        WHEN {is_kind['card']} THEN {_card_and_code(m, key)}
         ELSE {_characters(m, key, rf"regexp_extract({m}, '^[+][0-9]+', 0)")} END"""
 
 

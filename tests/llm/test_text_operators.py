@@ -119,6 +119,17 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, odd_docs):
     assert got[11].text == f"again: {card}" and got[12].n_replaced == 0 and got[1].text is None
 
 
+def test_numbers_next_to_cards_and_social_security_numbers_do_not_hide_them(spark):
+    # Made-up personal data.
+    texts = ["4111 1111 1111 1111 12/27", "4111 1111 1111 1111 123", "123-45-6789 90210", "no 12 4111-1111-1111-1111", "4111 1111 1111 1111"]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    got = [r.text for r in pseudonyms.pseudonymise(docs, "test").orderBy("doc_id").collect()]
+    card = got[4]
+    assert card != texts[4] and got[0] == f"{card} 12/27" and got[1].startswith(f"{card} ")
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4} 90210", got[2]) and "123-45-6789" not in got[2]
+    assert got[3].startswith("no 12 ") and "4111-1111-1111-1111" not in got[3]
+
+
 def test_every_speaker_gets_a_view(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "x")]
     got = {r.speaker: r for r in chat.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
