@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flipwatch.llm import chat, decontaminate, language_id, line_dedup, near_dedup, piece_codec, pseudonyms, quality, toxicity, vector_search
+from flipwatch.llm import (
+    chat, decontaminate, fill_in_middle, language_id, line_dedup, manifest, near_dedup, piece_codec, pseudonyms, quality,
+    repeated_passages, toxicity, vector_search)
 from flipwatch.llm.tables import fold_of, read_table
 
 # The secret for pseudonyms; a trial key is used only where the session names none.
@@ -84,3 +86,32 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector_search.to_integers(F.col("embedding")).alias("v"))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words it has, how many stand in passages of earlier documents, and a digest of the rest."""
+    kept = repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, levels: int = manifest.LEVELS) -> DataFrame:
+    """A digest and proof for every document, and whether a trial change of every third one is noticed.
+
+    The trial lowers the capitals of the text, and the root is computed again from the changed digest.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    lowered = F.translate("text", line_dedup.UPPER, line_dedup.UPPER.lower())
+
+    def digest(text):
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(fold_of("doc_id", 3) == 0, digest(lowered)).alias("changed"))
+    folded = manifest.fold(F.coalesce("changed", "leaf"), F.col("proof"))
+    return manifest.prove(leaves, levels=levels).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut to train filling in a middle, with digests of the result and of the text restored from it."""
+    return fill_in_middle.rearrange(read_table(spark, data_dir, "documents")).drop("output")
