@@ -15,12 +15,14 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flipwatch.session import ship_package
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 ORIGINAL_ORDER = {PREFIX: 1, MIDDLE: 2, SUFFIX: 3}
 PIECE_CHARS = 65_536
+PARTITION_CHARS = 32_000_000  # about how much text a task sorts
 SCHEMA = ("doc_id long, n long, form string, prefix_chars long, middle_chars long, "
           "output string, output_sha256 string, restored_sha256 string")
 
@@ -104,7 +106,8 @@ def rearrange(docs: DataFrame, plain_percent: int = 10, spm_percent: int = 20, s
                 yield (document, (0, at)), part[start:start + PIECE_CHARS]
 
     keyed = docs.select("doc_id", "text").rdd.flatMap(pieces)
-    partitions = max(keyed.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(chars // PARTITION_CHARS, spark.sparkContext.defaultParallelism)
 
     def in_order(pairs):
         return pairs.repartitionAndSortWithinPartitions(partitions, _partition, keyfunc=itemgetter(0, 1))
