@@ -79,14 +79,15 @@ def rule_decision(rule: Rule, stat: Column) -> Column:
 
 
 def evaluate(samples: DataFrame, rules: Sequence[Rule], *, keys: Sequence[str] = SERIES_KEYS,
-             order: str = ORDER_COLUMN, carry: Sequence[str] = (), with_stats: bool = False,
+             order: str = ORDER_COLUMN, carry: Sequence[str] = (), previous: Sequence[str] = (), with_stats: bool = False,
              with_position: bool = False, skew: SkewPolicy = DEFAULT_SKEW) -> Evaluated:
     """Verdict ``_v<i>`` and flip ``_c<i>`` of every rule for every sample.
 
     Only the key, order, ``carry`` and rule input columns are shuffled.
     ``order`` must be unique within a series.  ``with_stats`` keeps each
     rule's window statistic as ``_m<i>`` (hits, average or predicate value);
-    ``with_position`` adds ``position``, the 1-based place in the series.
+    ``with_position`` adds ``position``, the 1-based place in the series, and
+    ``previous`` the values of some carried columns at the sample before, as ``_p_<column>``.
     """
     rules = tuple(rules)
     if not rules:
@@ -111,6 +112,7 @@ def evaluate(samples: DataFrame, rules: Sequence[Rule], *, keys: Sequence[str] =
             (F.col(f"_v{i}") != F.coalesce(F.lag(f"_v{i}", 1).over(w), F.lit(False))).alias(f"_c{i}")
             for i in range(len(rules))
         ],
+        *[F.lag(c, 1).over(w).alias(f"_p_{c}") for c in previous],
     )
     return Evaluated(drop_layout(flips), rules, keys, order)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flipwatch.functions.selection import kth_smallest
-from flipwatch.plans import batch
+from flipwatch.plans import batch, history
 from flipwatch.plans.logs import open_alerts_from_log
 from flipwatch.plans.settings import custom_rules, rules_for_run, runs_with_builtin_rules
 from flipwatch.rules import (
@@ -349,3 +349,23 @@ def silent_open_alerts(spark: SparkSession, data_dir: str, silent_hours: float =
     good = probes.split_decoded(classified, ["append_ts"])[0].checkpoint()
     end = messages.agg(F.max(F.unix_micros("append_ts"))).first()[0]
     return batch.silent_open_alerts(good, end, silent_hours)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts every possible threshold of the built-in rules would have given."""
+    return history.threshold_sweep(_samples(spark, data_dir))
+
+
+def shared_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults that two or more series show at the same time at one reflector."""
+    return history.shared_faults(_samples(spark, data_dir), min_series=2)
+
+
+def alert_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay alerts that far-end loss and then SLA alerts follow within a hundred samples."""
+    return history.alert_sequences(_samples(spark, data_dir), ("davg", "loss_far", "sla"), max_samples=100)
+
+
+def long_window_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay quantiles of every series over three days, day by day."""
+    return history.long_window_quantiles(_samples(spark, data_dir), days=3)

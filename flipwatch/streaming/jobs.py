@@ -1,13 +1,14 @@
 """Named streaming jobs over a folder of stored tables.
 
-Each job replays a stored topic through streaming queries in consecutive ranges, one run
-per range on the same checkpoints, and returns what its sink holds at the end.  All files
-go to a fresh folder under the session's checkpoint root.
+Each job replays a stored topic through streaming queries in a few runs on the same
+checkpoints, and returns what its sink holds at the end.  All files go to a fresh folder
+under the session's checkpoint root.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from flipwatch.sources.tables import read_alert_messages, read_probe_messages, r
 from flipwatch.streaming import service
 from flipwatch.streaming.merged_table import MergedTable
 from flipwatch.streaming.replay import Sink, replay
+from flipwatch.streaming.silence import silence_alerts
 
 
 def _files(df: DataFrame, fmt: str = "parquet") -> Sink:
@@ -216,3 +218,12 @@ def read_routed_alerts(spark: SparkSession, path: str) -> DataFrame:
     rows = decode_alerts(published, keep=("setting_id", "rule", "topic_partition", "topic"))
     return rows.select("setting_id", "topic_partition", F.col("seq").alias("topic_offset"), "topic",
                        *[c for c in ALERT_COLUMNS if c != "seq"])
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """An alert while a series has not reported for an hour, cleared when it returns."""
+    def sinks(stream, run):
+        return {"silences": _files(silence_alerts(stream, gap))}
+
+    root = replay(read_probe_records(spark, data_dir), "silence", sinks, by="append_ts")
+    return spark.read.parquet(f"{root}/silences")

@@ -1,8 +1,8 @@
 """Replay a stored topic through streaming queries.
 
-The topic is landed range by range in the order in which it arrived.  After each range the
-queries run until they have consumed it and stop, so every range is one micro-batch and
-every run resumes from the checkpoints of the one before.
+The topic is landed once, cut by ranges of its order into files of bounded size.  A query
+takes them in that order, a fixed number per micro-batch.  It starts once for each run and
+resumes from the checkpoint of the run before.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,13 +44,20 @@ def cuts(messages: DataFrame, fractions: Sequence[float], by: str = "seq") -> li
         places.unpersist()
 
 
-def batch_ends(messages: DataFrame, by: str, batch_rows: int) -> list[int]:
-    """Places that cut the topic into about equal parts of at most ``batch_rows`` rows."""
-    parts = math.ceil(messages.count() / batch_rows)
-    if parts < 2:
-        return []
-    shares = [i / parts for i in range(1, parts)]
-    return messages.agg(F.percentile_approx(_place(messages, by)[0], shares, 100 * parts)).first()[0]
+def order_files(spark: SparkSession, path: str, start_ms: int) -> int:
+    """Give the files of a folder modification times in the order of their names.
+
+    A file stream takes files by that time, while parallel tasks finish in any order.
+    Returns the time after the last file.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")), key=str)
+    for i, file in enumerate(files):
+        store.setTimes(file, start_ms + 1000 * i, -1)
+    if files and store.getFileStatus(files[-1]).getModificationTime() != start_ms + 1000 * (len(files) - 1):
+        raise RuntimeError(f"the store of {path} keeps no file times, so a stream can't take files in order")
+    return start_ms + 1000 * len(files)
 
 
 def replay(messages: DataFrame, purpose: str, sinks_for_run: Callable[[DataFrame, int], Mapping[str, Sink]],
@@ -58,20 +65,23 @@ def replay(messages: DataFrame, purpose: str, sinks_for_run: Callable[[DataFrame
     """Stream a stored topic in runs that end at the given fractions of it.
 
     ``sinks_for_run(stream, run)`` names the queries of a run, and each finds the checkpoint
-    of its name again.  ``by`` is the column that orders the topic.  Returns the folder
-    that holds what each sink wrote, under its name.
+    of its name again.  ``by`` is the column that orders the topic; rows of equal place stay
+    in one micro-batch.  Returns the folder that holds what each sink wrote, under its name.
     """
     spark = configure(messages.sparkSession)
     root = run_folder(spark, purpose)
-    run_ends = cuts(messages, fractions, by)
-    ends = sorted({*run_ends, *batch_ends(messages, by, batch_rows)})
+    ends = cuts(messages, fractions, by)
     value = _place(messages, by)[1]
-    for lower, upper in zip([None, *ends], [*ends, None]):
+    at_once, clock = spark.sparkContext.defaultParallelism, 0  # files of a micro-batch are read side by side
+    for run, (lower, upper) in enumerate(zip([None, *ends], [*ends, None])):
         part = messages if lower is None else messages.where(F.col(by) > value(lower))
         part = part if upper is None else part.where(F.col(by) <= value(upper))
-        part.write.mode("append").parquet(f"{root}/landing")
-        stream = service.file_stream(spark, f"{root}/landing", messages.schema, files_per_trigger=None)
-        run = sum(lower is not None and end <= lower for end in run_ends)
+        landing = f"{root}/landing/run={run}"
+        files = at_once * math.ceil(part.count() / batch_rows) or 1
+        part.repartitionByRange(files, by).write.parquet(landing)
+        clock = order_files(spark, landing, clock)
+        # Each run reads its own folder and those before it, as a topic that has grown.
+        stream = service.file_stream(spark, f"{root}/landing/*", messages.schema, files_per_trigger=at_once)
         started = [start(f"{root}/{name}", f"{root}/_checkpoints/{name}") for name, start in sinks_for_run(stream, run).items()]
         for query in chain.from_iterable(started):
             service.run(query)

@@ -87,14 +87,18 @@ def append_new(batch: DataFrame, path: str) -> None:
     A message is known by its topic partition and ``seq``.  Only the part of the table
     within the batch's ``seq`` range is read, and a repeated batch appends nothing.
     """
-    batch = batch.dropDuplicates(list(MESSAGE_ID))
-    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-    if low is None:
-        return
-    if table_exists(batch.sparkSession, path):
-        known = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("seq").between(low, high))
-        batch = batch.join(known.select(*MESSAGE_ID).distinct(), list(MESSAGE_ID), "left_anti")
-    batch.write.mode("append").parquet(path)
+    rows = batch.dropDuplicates(list(MESSAGE_ID)).persist()  # read twice, decoded once
+    try:
+        low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+        if low is None:
+            return
+        new = rows
+        if table_exists(batch.sparkSession, path):
+            known = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("seq").between(low, high))
+            new = rows.join(known.select(*MESSAGE_ID).distinct(), list(MESSAGE_ID), "left_anti")
+        new.write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def start_table(df: DataFrame, path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
