@@ -4,7 +4,8 @@ Texts are weighted sets of five-word shingles.  Copies of one text are represent
 Documents that share a band of their signatures meet in a bucket.  Members of a small
 bucket are all compared exactly; those of a large one first with central documents, which
 link most groups without comparing all of their pairs.  Where members of a large bucket
-are still in several classes, they are compared across classes until no pair is left.
+are still in several classes, those that share one of their rarest shingles are compared,
+which misses no similar pair.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from flipwatch.session import ship_package
 WORDS = 5  # words in a shingle
 BANDS, ROWS = 48, 8  # a pair of similarity 0.8 shares a band with probability 0.9998
 FEW = 8  # documents of a bucket that are all compared with each other
-HUBS = 16  # documents of the largest unfinished bucket that all others are first compared with
-TURNS = 1 << 30  # documents become hubs in the order of a hash below this number
 SLICE_WORDS = 100_000
 # Up to this many ids (about 16 bytes each) are sent to every executor to pick the texts to
 # compare; beyond it the texts are shuffled.
@@ -71,11 +70,10 @@ def _band_hashes(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def bands(docs: DataFrame) -> DataFrame:
-    """``doc_id``, two hashes of the words, the number ``size`` of shingles, and ``bands``; texts without words are absent."""
+    """``doc_id``, two hashes of the words and ``bands``; texts without words are absent."""
     ship_package(docs.sparkSession)
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words")).select(
-        "doc_id", F.xxhash64("words").alias("k1"), F.xxhash64("words", F.lit("second")).alias("k2"),
-        F.greatest(F.size("words") - (WORDS - 1), F.lit(1)).alias("size"), "words")
+        "doc_id", F.xxhash64("words").alias("k1"), F.xxhash64("words", F.lit("second")).alias("k2"), "words")
 
     def run(batches):
         for batch in batches:
@@ -88,12 +86,12 @@ def bands(docs: DataFrame) -> DataFrame:
                 full = [i for i in range(start, stop) if len(texts[i])]
                 if full:
                     found = _band_hashes([texts[i] for i in full])
-                    part = batch.select(["doc_id", "k1", "k2", "size"]).take(pa.array(full))
+                    part = batch.select(["doc_id", "k1", "k2"]).take(pa.array(full))
                     lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, BANDS, dtype="i4"), found.reshape(-1))
-                    yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "k1", "k2", "size", "bands"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "k1", "k2", "bands"])
                 start = stop
 
-    return hashed.mapInArrow(run, "doc_id long, k1 long, k2 long, size int, bands array<long>")
+    return hashed.mapInArrow(run, "doc_id long, k1 long, k2 long, bands array<long>")
 
 
 def buckets(members: DataFrame) -> DataFrame:
@@ -143,37 +141,57 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
     return both.mapInArrow(run, "a long, b long")
 
 
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """The shingles of each text (``a``) of which it shares at least one with every similar text.
+
+    The shingles of a text are ordered from rare to common among all ``texts``, repeated
+    ones numbered.  Two similar texts have so many in common that one is among the first
+    ``size - ceil(threshold * size) + 1`` of both.  Columns: ``a``, ``size``, ``class``,
+    ``shingle`` and its place ``at``, from 0.
+    """
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sets = [shingles(words) for words in _lists(batch.column("words"))]
+            each = [np.concatenate([[0], np.cumsum(n)]) for _, n in sets]
+            # The k-th copy of a shingle is a shingle of its own.
+            copies = [np.repeat(s, n) + np.arange(e[-1], dtype="u8") - np.repeat(e[:-1], n).astype("u8") for (s, n), e in zip(sets, each)]
+            owners = pa.array(np.repeat(np.arange(len(sets)), list(map(len, copies))))
+            sizes = np.repeat(list(map(len, copies)), list(map(len, copies)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["a", "class"]).take(owners).columns, pa.array(sizes), pa.array(mix(np.concatenate(copies)).view("i8"))],
+                ["a", "class", "size", "shingle"])
+
+    hashed = texts.select("a", "class", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0)
+    found = stored(hashed.mapInArrow(run, "a long, class long, size long, shingle long"), "shingles")
+    # One that a single class has links nothing new, but still takes its place among the rare.
+    uses = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), (F.min("class") != F.max("class")).alias("links"))
+    place = F.row_number().over(Window.partitionBy("a").orderBy("uses", "shingle")) - 1
+    first = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9)
+    return found.join(uses, "shingle").withColumn("at", place).where(F.col("links") & (F.col("at") <= first)).drop("uses", "links")
+
+
 def linked_classes(met: DataFrame, links: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The components of ``links`` and of all further links within large buckets.
 
-    Only buckets whose members are in several classes go on.  In each round some members
-    are hubs, which all members of other classes are compared with; every pair has its
-    turn once.  Texts too different in length to be similar are not compared.
+    Only texts of buckets whose members are in several classes are looked at again.  Those
+    of different classes are compared if they share a rare shingle, and if what follows it
+    in both leaves room for enough others.
     """
     classes = stored(components(links), "classes")
-    rest = met.where(F.col("n") > FEW).withColumn("turn", F.pmod(F.xxhash64("a"), F.lit(TURNS)))
-    served, grown = 0, True
-    while served < TURNS:
-        if grown:
-            placed = rest.select("band", "a", "size", "n", "turn").join(classes, rest["a"] == classes["node"], "left").select(
-                "band", "a", "size", "n", "turn", F.coalesce("component", "a").alias("class"))
-            placed = stored(placed, "unfinished")
-            split = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
-            rest = stored(placed.join(split, "band", "left_semi"), "unfinished")
-            largest = rest.agg(F.max("n")).first()[0]
-            if largest is None:
-                break
-        until = min(TURNS, max(8 * served, HUBS * TURNS // largest))
-        hubs = rest.where(F.col("turn").between(served, until - 1)).alias("h")
-        pairs = rest.alias("m").join(hubs, F.expr(
-            "m.band = h.band AND m.class != h.class AND (m.turn > h.turn OR m.turn = h.turn AND m.a > h.a)"
-            f" AND least(m.size, h.size) / greatest(m.size, h.size) >= {float(threshold)}D"))
-        pairs = stored(pairs.select(F.least("m.a", "h.a").alias("a"), F.greatest("m.a", "h.a").alias("b")).distinct(), "pairs")
-        found = stored(similar_pairs(pairs, texts, threshold), "links")
-        served, grown = until, not found.isEmpty()
-        if grown:
-            classes = stored(components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "classes")
-    return classes
+    placed = met.where(F.col("n") > FEW).join(classes, met["a"] == classes["node"], "left").select(
+        "band", "a", F.coalesce("component", "a").alias("class"))
+    placed = stored(placed, "unfinished")
+    split = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
+    rest = stored(placed.join(split, "band", "left_semi").select("a", "class").distinct(), "unfinished")
+    rare = stored(rare_shingles(texts.join(rest, texts["doc_id"] == rest["a"]), threshold), "shingles")
+    pairs = rare.alias("x").join(rare.alias("y"), F.expr(
+        "x.shingle = y.shingle AND x.class < y.class AND least(x.size - x.at, y.size - y.at)"
+        f" >= {threshold / (1 + threshold)!r}D * (x.size + y.size) - 1e-6D"))
+    pairs = stored(pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct(), "pairs")
+    found = similar_pairs(pairs, texts, threshold)
+    return stored(components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "classes")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -187,7 +205,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = stored(bands(docs), "signatures")
     same = stored(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("first")), "same-texts")
     firsts = signed.join(same, (signed["doc_id"] == same["first"]) & (signed["k1"] == same["k1"]) & (signed["k2"] == same["k2"]), "left_semi")
-    members = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("a"), "size", F.explode("bands").alias("band"))
+    members = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
     met = stored(buckets(members), "buckets")
     pairs = stored(candidates(met), "pairs")
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pairs")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -29,9 +31,10 @@ CUTS = (
     (rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+", rf"\n|[^{SPACE}]{SPACE}"),
     (r"[\s\S]+", r"(?!)"),
 )
-# Word encodings that a worker remembers (about 250 bytes each), and the longest word among them.
-MEMORY_WORDS, MEMORY_CHARS = 1_000_000, 32
-SHORT = 48  # characters up to which scanning a list beats a heap
+# Word encodings that a worker takes along to the next texts (about 250 bytes each).
+MEMORY_WORDS = 400_000
+# Words up to this length are merged side by side, so many at a time.
+SHORT, MERGED_AT_ONCE = 32, 8192
 SCHEMA = "doc_id long, ids array<int>, decoded string, library_agrees boolean"
 
 
@@ -55,11 +58,27 @@ class PieceCodec:
         self.words = re.compile(next(cut for cut, crossing in CUTS if not any(map(re.compile(crossing).search, self.pieces))))
         self.spaced = not any(map(re.compile(rf"[^{SPACE}]{SPACE}").search, self.pieces))
         self.known: dict[str, bytes] = {}
+        self._tabulate()
+
+    def _tabulate(self) -> None:
+        """Tables to look up many pairs at once."""
+        self.none, at_place = len(self.order), Counter(self.order.values())
+        tied = [p for p, place in self.order.items() if at_place[place] > 1 and len(p) > 1]
+        self.tied = re.compile("|".join(re.escape(p) for p in tied if not any(q in p[1:] or q in p[:-1] for q in tied)) or "(?!)")
+        self.simple = {p for p in self.pieces if len(p) == 1}
+        self.char_ids = np.full(max(map(ord, self.simple), default=0) + 1, -1)
+        self.char_ids[[ord(c) for c in self.simple]] = [self.pieces[c] for c in self.simple]
+        self.id_at = np.zeros(self.none, "i8")
+        self.id_at[list(self.order.values())] = [self.pieces[p] for p in self.order]
+        pairs = sorted(((self.pieces[p[:i]] + 1) * (len(self.raw) + 1) + self.pieces[p[i:]] + 1, place)
+                       for p, place in self.order.items() for i in range(1, len(p)) if p[:i] in self.pieces and p[i:] in self.pieces)
+        self.pairs, places = np.array([*pairs, (2**62, self.none)]).T.copy()
+        self.pair_places = places.astype("i4")
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, merging the best-scored adjacent pair first, leftmost on ties."""
         ids = []
-        for piece in self._merge_short(word) if len(word) <= SHORT else self._merge_long(word):
+        for piece in self._merge_long(word):
             if piece in self.pieces:
                 ids.append(self.pieces[piece])
             elif self.byte_ids:
@@ -68,20 +87,42 @@ class PieceCodec:
                 ids.append(self.unknown)
         return ids
 
-    def _merge_short(self, word: str) -> list[str]:
-        """Keeps the agenda as a plain list beside the symbols, which is fastest for few of them."""
-        order, none = self.order, len(self.order)
-        parts = list(word)
-        agenda = [order.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while agenda and (best := min(agenda)) < none:
-            i = agenda.index(best)
-            parts[i] += parts.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = order.get(parts[i] + parts[i + 1], none)
-            if i:
-                agenda[i - 1] = order.get(parts[i - 1] + parts[i], none)
-        return parts
+    def _places_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Places by score of the pieces that pairs of ids form; pairs that form none come last."""
+        keys = (left.astype("i8") + 1) * (len(self.raw) + 1) + right + 1
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.pair_places[at], np.int32(self.none))
+
+    def _merge_short(self, words: list[str]) -> list[bytes]:
+        """Packed ids of many short words whose characters all are pieces, and without pieces of equal score.
+
+        Each word has a row of symbols and one of places, its agenda.  In every step each
+        word merges its best pair.
+        """
+        sizes = np.fromiter(map(len, words), "i8", len(words))
+        columns = np.arange(sizes.max() + 1)
+        symbols = np.full((len(words), len(columns)), -1, "i4")
+        symbols[columns < sizes[:, None]] = self.char_ids[np.frombuffer("".join(words).encode("utf-32-le"), "u4")]
+        agenda = self._places_of(symbols[:, :-1], symbols[:, 1:])
+        rows, own, places = np.arange(len(words)), symbols, agenda
+        while True:
+            at = places.argmin(axis=1)
+            best = places[np.arange(len(rows)), at]
+            going = best < self.none
+            symbols[rows[~going]] = own[~going]
+            if not going.any():
+                break
+            rows, own, places, at, best = (x[going] for x in (rows, own, places, at, best))
+            each, after = np.arange(len(rows)), at[:, None]
+            own = np.take_along_axis(own, np.minimum(columns + (columns > after), len(columns) - 1), axis=1)
+            places = np.take_along_axis(places, np.minimum(columns[:-1] + (columns[:-1] >= after), len(columns) - 2), axis=1)
+            own[each, at], own[:, -1], places[:, -1] = self.id_at[best], -1, self.none
+            places[each, at] = self._places_of(own[each, at], own[each, at + 1])
+            inner = at > 0
+            places[each[inner], at[inner] - 1] = self._places_of(own[each[inner], at[inner] - 1], own[each[inner], at[inner]])
+        kept = symbols >= 0
+        packed, ends = symbols[kept].astype("i4").tobytes(), np.cumsum(4 * kept.sum(axis=1)).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def _merge_long(self, word: str) -> list[str]:
         """Keeps the agenda as a heap of (place by score, start, middle, end)."""
@@ -103,30 +144,36 @@ class PieceCodec:
                 heappush(agenda, (order[p], first, left, stop))
         return [word[i:stop] for i, stop in enumerate(end) if stop]
 
-    def _remember(self, word: str, ids: bytes) -> bytes:
-        if len(word) <= MEMORY_CHARS:
-            if len(self.known) >= MEMORY_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word that is not remembered, put together from those of its parts."""
-        parts = []
-        for part in self.words.findall(word):
-            ids = self.known.get(part)
-            parts.append(self._remember(part, np.array(self.merge(part), "i4").tobytes()) if ids is None else ids)
-        return parts[0] if len(parts) == 1 else self._remember(word, b"".join(parts))
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode words and remember them: first their parts, then what these make up."""
+        parts = {word: self.words.findall(word) for word in words}
+        new = sorted({p for found in parts.values() for p in found if p not in self.known}, key=len)
+        short = [p for p in new if len(p) <= SHORT and self.simple.issuperset(p) and not self.tied.search(p)]
+        for start in range(0, len(short), MERGED_AT_ONCE):
+            some = short[start:start + MERGED_AT_ONCE]
+            self.known.update(zip(some, self._merge_short(some)))
+        for part in new:
+            if part not in self.known:
+                self.known[part] = np.array(self.merge(part), "i4").tobytes()
+        for word, found in parts.items():
+            if len(found) != 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, found))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, followed by the end id."""
-        text = self.library.normalize(text)
-        # A normalised text has no plain spaces, so they can mark where words begin.
-        words = text.replace(SPACE, " " + SPACE).replace(SPACE + " ", SPACE).split(" ") if self.spaced else [text]
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [self._word(w) if ids is None else ids for w, ids in zip(words, found)]
-        return np.frombuffer(b"".join([*found, self.end_bytes]), "i4")
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, followed by the end id."""
+        if len(self.known) > MEMORY_WORDS:
+            self.known.clear()
+        words = []
+        for text in map(self.library.normalize, texts):
+            # A normalised text has no plain spaces, so they can mark where words begin.
+            words.append(text.replace(SPACE, " " + SPACE).replace(SPACE + " ", SPACE).split(" ") if self.spaced else [text])
+        self._learn({w for found in words for w in found if w not in self.known})
+        coded = [np.frombuffer(b"".join([*map(self.known.__getitem__, found), self.end_bytes]), "i4") for found in words]
+        return coded
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; the space put before the first word is left out."""
@@ -159,7 +206,7 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
         codec = codec_of(model)
 
         def apply(texts):
-            coded = [codec.encode(t) for t in texts]
+            coded = codec.encode_all(texts)
             ends = np.cumsum([0, *map(len, coded)], dtype="i4")
             ids = [c.tolist() for c in coded]
             decoded = [codec.decode(i) for i in ids]

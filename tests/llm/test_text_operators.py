@@ -148,7 +148,8 @@ def test_pieces_equal_the_library(spark, odd_docs):
     mixed = ["".join(rng.choice(list("  ▁\n\tab,.É7²\u3000é"), 60)) for _ in range(200)]
     for text in ["  a  b ", "日本 ﬁ▁x </s> <0x0A>", "a" * 500, "it's 3²½ x_y", "🙂\x00", *mixed]:
         assert codec.encode(text).tolist() == codec.library.encode(text, add_eos=True)
-        assert codec._merge_long(text) == codec._merge_short(text)
+    letters = [w for w in ("".join(rng.choice(list("▁aeinrst,.é"), n)) for n in rng.integers(1, 30, 3000)) if "▁▁" not in w]
+    assert [np.frombuffer(b, "i4").tolist() for b in codec._merge_short(letters)] == [codec.merge(w) for w in letters]
 
 
 def test_search_equals_full_products(spark):
