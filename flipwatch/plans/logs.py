@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flipwatch.rules import AS_CODED_SLA_MESSAGES, BUILTIN_MESSAGES, BUILTIN_NAMES
-from flipwatch.schema import RAISE_LEVEL
+from flipwatch.schema import CLEAR_LEVEL, RAISE_LEVEL
 
 
 def _pattern(template: str) -> str:
@@ -37,10 +37,10 @@ def open_alerts_from_log(alert_rows: DataFrame) -> DataFrame:
     """Raised and not yet cleared, per series, threshold and rule.
 
     The rule is recognised from the message text; alerts of user rules (whose
-    texts are free) are told apart by their category.  The latest alert of each
-    group decides; a repeated delivery of a raise leaves it open.
+    texts are free) are told apart by their category.  The latest raise or clear of
+    each group decides; a repeated delivery of a raise leaves it open.
     """
-    tagged = alert_rows.withColumn("rule", F.coalesce(rule_from_message(F.col("msg")), F.concat(F.lit("custom:"), F.coalesce(F.col("cat"), F.lit("")))))
+    tagged = alert_rows.where(F.col("level").isin(RAISE_LEVEL, CLEAR_LEVEL)).withColumn("rule", F.coalesce(rule_from_message(F.col("msg")), F.concat(F.lit("custom:"), F.coalesce(F.col("cat"), F.lit("")))))
     latest = tagged.groupBy("stream_id", "monitor_id", "task_id", "threshold", "rule").agg(
         F.max_by(F.struct("level", "seq", "ts", "cat", "msg"), "seq").alias("_last")
     )

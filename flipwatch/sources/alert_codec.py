@@ -81,8 +81,8 @@ def decode_alerts(messages: DataFrame, key_column: str = "msg_key", keep: tuple[
     names extra columns of ``messages`` to pass through.
     """
     configure(messages.sparkSession)
-    v = sole_json(F.col("value"))
-    staged = messages.withColumn("_v", v)
+    # A generator keeps the optimizer from parsing the value anew for every field.
+    staged = messages.select("*", F.inline(F.array(F.struct(sole_json(F.col("value")).alias("_v")))))
     vv = F.col("_v")
 
     def field(path: str) -> Column:

@@ -5,8 +5,9 @@ The decoder follows the deployed service's JSON mapping:
 * an absent payload field is 0, an explicit null stays null;
 * integer fields take numbers and numeric strings, truncated toward zero
   (``12.7`` and ``"12"`` give 12); double fields take their value;
-* text that follows the object, and numbers in quotes with a type suffix or in
-  hexadecimal (``"12d"``, ``"0x1p3"``), make a message undecodable;
+* text that follows the object, and numbers in quotes with a type suffix, in
+  hexadecimal or without digits (``"12d"``, ``"0x1p3"``, ``"NaN"``), make a message
+  undecodable;
 * unknown fields, white space and field order are ignored, and a repeated
   field name resolves to its last value.
 
@@ -46,18 +47,21 @@ ABSENT, NULL, NUMBER, BAD = 0, 1, 2, 3
 
 
 # Text that converts to a number but is none, and a quick test for messages that may hold it.
-_NOT_DECIMAL = r"[dDfF]\s*$|[xX]"
-_MAYBE_NOT_DECIMAL = r"\"\s*[+-]?(?:0[xX]|[0-9.]+(?:[eE][+-]?[0-9]+)?[dDfF])"
+_NOT_DECIMAL = r"[dDfF]\s*$|[xXnN]"
+_MAYBE_NOT_DECIMAL = r"\"\s*[+-]?(?:0[xX]|[nN][aA][nN]|[iI][nN][fF]|[0-9.]+(?:[eE][+-]?[0-9]+)?[dDfF])"
 
 
 def sole_json(value: Column) -> Column:
     """The value parsed as one JSON document, null if other text follows it.
 
     The parser stops after the first document, so the value is parsed as the first of
-    exactly two elements of an array.
+    exactly two elements of an array.  A value with a bracket may close that array and
+    bring the second element itself; then it would also be more than the last of two.
     """
     both = F.try_parse_json(F.concat(F.lit("["), value, F.lit("\n,0]")))
     alone = F.try_variant_get(both, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    last = F.try_parse_json(F.concat(F.lit("[0,"), value, F.lit("\n]")))
+    alone &= ~F.contains(value, F.lit("]")) | F.try_variant_get(last, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 

@@ -76,6 +76,8 @@ def test_decoding_cases(spark):
         ('{"task_id":null}', False), ('{"dmin":null}', False), ('{"es":null}', True), (None, True),
         ('null', True), ('{bad', True), ('', True), ('[{"es":1}]', True), ('{"es":"abc"}', True),
         ('{"es":true}', True), ('{"es":1,"es":2}', False),
+        ('{"es": 1},0] x', True), ('{"es":1},false] x', True), ('{"es":1},0]', True), ('{"es":1}] x', True), ('{"x":[1,[2]],"es":1}', False),
+        ('{"rate":"NaN"}', True), ('{"rate":" -Infinity "}', True), ('{"rate":"+inf"}', True), ('{"rate":"1e2"}', False),
     ]
     rows = [(i, "k", v, 0, None) for i, (v, _) in enumerate(cases)]
     df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
@@ -110,6 +112,7 @@ def test_decode_alerts_rejects_foreign_shapes(spark):
         '{"ts":"x"',
         '{"data":{"stream_id":5}}',
         '{"data":null,"level":1}',
+        '{"level":1},0] x',
     ]
     df = spark.createDataFrame([(i, "k", v) for i, v in enumerate(vals)], "seq long, msg_key string, value string")
     got = {r["seq"] for r in alert_codec.decode_alerts(df).collect()}
