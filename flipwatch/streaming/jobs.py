@@ -21,6 +21,7 @@ from flipwatch.sources.alert_codec import decode_alerts
 from flipwatch.sources.probes import PAYLOAD_NAMES
 from flipwatch.sources.tables import read_alert_messages, read_probe_messages, read_probe_records, read_rule_settings
 from flipwatch.streaming import service
+from flipwatch.streaming.corrections import CorrectedAlerts
 from flipwatch.streaming.merged_table import MergedTable
 from flipwatch.streaming.replay import Sink, replay
 from flipwatch.streaming.silence import silence_alerts
@@ -227,3 +228,12 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, gap: timedelta = t
 
     root = replay(read_probe_records(spark, data_dir), "silence", sinks, by="append_ts")
     return spark.read.parquet(f"{root}/silences")
+
+
+def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts in the order of measurement, published at once and corrected when samples arrive late."""
+    def sinks(stream, run):
+        return {"corrected": lambda path, checkpoint: [service.start_corrected(stream, CorrectedAlerts(path, standard_pack()), checkpoint)]}
+
+    root = replay(read_probe_messages(spark, data_dir), "corrections", sinks)
+    return CorrectedAlerts(f"{root}/corrected", standard_pack()).current(spark)

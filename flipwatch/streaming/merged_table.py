@@ -43,8 +43,12 @@ class MergedTable:
         return self.merge(self.changes(spark))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the changes of a micro-batch."""
+        """Add the changes of a micro-batch, merged."""
+        self.append(self.merge(rows), batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the changes of a micro-batch as they are, for readers that want each of them."""
         name = f"{self.path}/{batch_id:012d}"
-        self.merge(rows).write.parquet(f"{name}-a-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{name}-a-{uuid.uuid4().hex}")
         if (batch_id + 1) % self.whole_every == 0:
             self.read(rows.sparkSession).write.parquet(f"{name}-b-{uuid.uuid4().hex}-whole")

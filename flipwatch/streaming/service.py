@@ -23,6 +23,7 @@ from flipwatch.rules import Rule
 from flipwatch.schema import ALERT_COLUMNS, MESSAGE_SCHEMA
 from flipwatch.session import configure
 from flipwatch.sources import alert_codec, probes
+from flipwatch.streaming.corrections import CorrectedAlerts
 from flipwatch.streaming.merged_table import MergedTable
 from flipwatch.streaming.stateful import evaluate_stream
 
@@ -184,6 +185,14 @@ def start_merged(changes: DataFrame, table: MergedTable, checkpoint: str) -> Str
     )
 
 
+def start_corrected(messages: DataFrame, log: CorrectedAlerts, checkpoint: str) -> StreamingQuery:
+    """Publish alerts in the order of measurement and correct them when samples arrive late."""
+    return (
+        decoded(messages)[0].writeStream.foreachBatch(log.update)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
 def start_service(messages: DataFrame, configured: Sequence[ConfiguredRule], out: str, *,
                   order: Sequence[str] = ARRIVAL, available_now: bool = False) -> list[StreamingQuery]:
     """The alerting service from topic to alerts, over files.
