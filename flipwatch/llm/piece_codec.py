@@ -35,6 +35,7 @@ CUTS = (
 MEMORY_WORDS = 400_000
 # Words up to this length are merged side by side, so many at a time.
 SHORT, MERGED_AT_ONCE = 32, 8192
+CODED_CHARS = 500_000  # about how much text is coded at once
 SCHEMA = "doc_id long, ids array<int>, decoded string, library_agrees boolean"
 
 
@@ -217,4 +218,4 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
 
         return apply
 
-    return map_texts(docs, make, SCHEMA)
+    return map_texts(docs, make, SCHEMA, max_chars=CODED_CHARS)
