@@ -4,12 +4,15 @@ Each match is read as a row of small values, each with its own range (a digit ha
 10, a letter 26, an address octet 256).  A keyed Feistel network permutes these
 rows: every round shifts the even or the odd places by a keyed hash of the others.
 The pseudonym has the same format, equal values get equal pseudonyms in every
-document, and different values never collide.
+document, and different values never collide.  Numbers and dates are permuted without
+their separators, so all spellings of one value get the same pseudonym.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -22,11 +25,15 @@ KINDS = {
     "secret": r"(?i:token|secret|password|api_?key)\s*[=:]\s*\"?[A-Za-z0-9_-]{16,}\"?",
     "ip": r"(?<![0-9.])(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
+    "written date": r"(?<![0-9/.])(?:[0-3]?[0-9]/[0-3]?[0-9]/|[0-3]?[0-9]\.[01]?[0-9]\.)(?:19|20)[0-9]{2}(?![0-9/]|\.[0-9])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": rf"(?<![0-9A-Za-z])(?:{PRINTED}|[0-9](?:[0-9]|[ -](?!{PRINTED})[0-9]){{12,18}}(?![0-9A-Za-z]))",
     "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
+    "national phone": r"(?<![0-9A-Za-z+.-])(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-]|\.[0-9])",
 }
 ANY = "|".join(KINDS.values())
+# Country calling codes: those of one and two digits; all others have three.
+CALLING_CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 # Dates are permuted among the 73,048 days from 1900-03-01; 73,048 = 184 x 397.
 FIRST_DAY, DAY_RANGES = "1900-03-01", (184, 397)
 
@@ -56,22 +63,42 @@ def luhn_sum(digits: str, doubled: int) -> str:
             "THEN int(c) * 2 - CASE WHEN int(c) > 4 THEN 9 ELSE 0 END ELSE int(c) END), 0, (a, x) -> a + x)")
 
 
+def _let(value: str, name: str, result: str) -> str:
+    """SQL for ``result``, in which ``name`` stands for ``value``."""
+    return f"element_at(transform(array({value}), {name} -> {result}), 1)"
+
+
+def _bare(m: str) -> str:
+    return f"regexp_replace({m}, '[^0-9]', '')"
+
+
+def _respelled(m: str, digits: str) -> str:
+    """``m`` with its digits replaced by ``digits``, one by one."""
+    place = f"length({_bare(f'substring({m}, 1, i + 1)')})"
+    return f"array_join(transform(split({m}, ''), (c, i) -> CASE WHEN c BETWEEN '0' AND '9' THEN substring({digits}, {place}, 1) ELSE c END), '')"
+
+
 def _card(m: str, key: str) -> str:
     """Permute all digits but the last, which is then set so that the number stays valid."""
-    body = _characters(f"substring({m}, 1, length({m}) - 1)", key)
-    check = f"(10 - {luhn_sum(f'regexp_replace(b, "[^0-9]", "")', 0)} % 10) % 10"
-    return f"element_at(transform(array({body}), b -> concat(b, {check})), 1)"
+    body = _characters(_bare(f"substring({m}, 1, length({m}) - 1)"), key)
+    return _let(body, "b", _respelled(m, f"concat(b, (10 - {luhn_sum('b', 0)} % 10) % 10)"))
+
+
+def _phone(m: str, key: str) -> str:
+    """Permute all digits behind the calling code, so that national and international spellings agree."""
+    code = f"CASE WHEN {m} LIKE '+%' THEN regexp_extract(d, '{CALLING_CODE}', 0) ELSE regexp_extract(d, '^1(?=[0-9]{{10}}$)', 0) END"
+    return _let(_bare(m), "d", _let(code, "a", _let(_characters("d", key, "a"), "n", _respelled(m, "n"))))
 
 
 def _card_and_code(m: str, key: str) -> str:
     """The pseudonym of a card number, also with a security code behind it; without a valid number ``m`` stays."""
     def valid(number):
-        return f"{luhn_sum(f"regexp_replace({number}, '[^0-9]', '')", 1)} % 10 = 0"
+        return f"{luhn_sum(_bare(number), 1)} % 10 = 0"
 
     longer = f"{m} rlike '^[0-9]{{4}}([ -][0-9]{{4}}){{3}}[ -][0-9]{{3}}$'"
     number = f"CASE WHEN {longer} AND NOT {valid(m)} THEN substring({m}, 1, 19) ELSE {m} END"
     code = _characters(f"substring({m}, length(h) + 1)", key)
-    return f"element_at(transform(array({number}), h -> CASE WHEN {valid('h')} THEN concat({_card('h', key)}, {code}) ELSE {m} END), 1)"
+    return _let(number, "h", f"CASE WHEN {valid('h')} THEN concat({_card('h', key)}, {code}) ELSE {m} END")
 
 
 def _date(m: str, key: str) -> str:
@@ -83,6 +110,19 @@ def _date(m: str, key: str) -> str:
             f"v -> cast(date_add(date'{FIRST_DAY}', v[0] * {b} + v[1]) as string)), 1) ELSE {m} END")
 
 
+def _written_date(m: str, key: str) -> str:
+    """The pseudonym of the same date in digits, written like ``m``.
+
+    With slashes the month comes first, unless only the second number can be a month.
+    """
+    day_first = f"({m} LIKE '%.%' OR int(p[0]) > 12)"
+    date = f"concat_ws('-', p[2], lpad(if({day_first}, p[1], p[0]), 2, '0'), lpad(if({day_first}, p[0], p[1]), 2, '0'))"
+    new = f"concat_ws(if({m} LIKE '%.%', '.', '/'), if({day_first}, q[2], q[1]), if({day_first}, q[1], q[2]), q[0])"
+    short = f"if(length({m}) < 10, regexp_replace({new}, '(^|[/.])0', '$1'), {new})"
+    changed = _let(_date("t", key), "n", f"if(n = t, {m}, {_let('split(n, "-")', 'q', short)})")
+    return _let(f"split({m}, '[/.]')", "p", _let(date, "t", changed))
+
+
 def _address(m: str, key: str) -> str:
     octets = f"transform(split({m}, '[.]'), o -> int(o))"
     return f"array_join({_permuted(octets, 'array(256, 256, 256, 256)', key)}, '.')"
@@ -96,8 +136,10 @@ def pseudonym(m: str, key: str) -> str:
         WHEN {is_kind['secret']} THEN {_characters(m, key, secret)}
         WHEN {is_kind['ip']} THEN {_address(m, key)}
         WHEN {is_kind['date']} THEN {_date(m, key)}
+        WHEN {is_kind['written date']} THEN {_written_date(m, key)}
+        WHEN {is_kind['ssn']} THEN {_characters(m, key)}
         WHEN {is_kind['card']} THEN {_card_and_code(m, key)}
-        ELSE {_characters(m, key, rf"regexp_extract({m}, '^[+][0-9]+', 0)")} END"""
+        ELSE {_phone(m, key)} END"""
 
 
 def _quoted(pattern: str) -> str:
@@ -110,20 +152,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Emails, quoted secrets, internet addresses, valid dates, card numbers with
     a right check digit, phone and social-security numbers are permuted under
     ``key`` within their format.  Text around them is untouched; null texts stay null with
-    ``n_replaced`` 0.  An input column ``n_replaced`` is replaced.
+    ``n_replaced`` 0.  An input column ``n_replaced`` is replaced; all others stay.
     """
-    secret_key = F.sha2(F.lit(key), 256)
-    text = F.col("text")
-    found = F.when(text.rlike("[0-9@]|(?i:token|secret|password|api_?key)"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    parts = docs.drop("n_replaced").withColumns({"_found": found, "_key": secret_key})
-    new = F.expr(f"transform(_found, m -> {pseudonym('m', '_key')})")
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.flatten(F.zip_with(between, F.col("_new"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return (
-        parts.withColumn("_new", F.when(F.size("_found") > 0, new))
-        .withColumns({
-            "text": F.when(F.col("_new").isNotNull(), joined).otherwise(text),
-            "n_replaced": F.coalesce(F.size(F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"])), F.lit(0)),
-        })
-        .drop("_found", "_key", "_new")
-    )
+    secret_key = f"'{hashlib.sha256(key.encode()).hexdigest()}'"
+    docs = docs.drop("n_replaced")
+    text = F.col("row.text")
+    found = F.when(F.col("text").rlike("[0-9@]|(?i:token|secret|password|api_?key)"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    parts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), found.alias("found"))
+    new = F.when(F.size("found") > 0, F.expr(f"transform(found, m -> {pseudonym('m', secret_key)})"))
+    joined = F.array_join(F.flatten(F.zip_with(F.split(text, ANY, -1), F.col("new"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    changed = F.size(F.filter(F.arrays_zip("found", "new"), lambda p: p["found"] != p["new"]))
+    return parts.withColumn("new", new).select(
+        *[F.when(F.col("new").isNotNull(), joined).otherwise(text).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+        F.when(F.col("new").isNotNull(), changed).otherwise(0).alias("n_replaced"))
