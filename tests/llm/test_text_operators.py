@@ -88,6 +88,18 @@ def test_leaks_are_found_with_other_numbers_and_consistent_slots(spark, odd_docs
     assert decontaminate.drop_contaminated(docs, benchmark).where("doc_id IN (10, 11)").count() == 0
 
 
+def test_a_value_stands_for_one_value_in_the_whole_match(spark):
+    item = "Start with 12 litres of cold clean water in the big pot and stir it slowly until only half is left of 12"
+    twice = item.replace("12", "{}") + ". Then rest. " + item.replace("12", "{}")
+    texts = [item.replace("12", "{}").format(7, 7), item.replace("12", "{}").format(7, 9), item.replace("12", "{}").format(12, 9),
+             twice.format(7, 7, 9, 9), item.replace("cold clean", "cold and very clean").replace("12", "5"),
+             " ".join(reversed(item.split()))]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r for r in decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert {i: r.same_values for i, r in found.items()} == {0: False, 2: True, 3: False, 4: False}
+    assert found[0].coverage == found[3].coverage == 1 > found[2].coverage
+
+
 def test_leaks_of_short_items_and_of_items_full_of_numbers_are_found(spark):
     series = "Add 12 15 18 21 24 27 30 33 36 39 and 42"
     items = {1: series, 2: "Why do leaves turn red?", 3: "The Old Man And The Sea By Ernest Hemingway Was Read"}
