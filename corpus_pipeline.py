@@ -21,8 +21,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out lines that ten or more documents share."""
-    lines = line_dedup.drop_shared_lines(docs, min_docs=10)
-    return lines.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # The operator adds columns of its own, so those of the documents travel in one.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    lines = line_dedup.drop_shared_lines(docs.select("doc_id", "text", row), min_docs=10)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return lines.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; each result is stored before the next stage reads it."""
+    """All stages over the ``documents`` table; each result is stored before the next stage reads it.
+
+    Null and empty texts pass every filter unless the quality ratings speak against them, and end
+    as the end id alone.  An empty table gives an empty one, and further columns stay until the last stage.
+    """
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), "corpus")
