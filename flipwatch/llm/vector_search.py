@@ -1,8 +1,9 @@
 """Exact top-k search over integer vectors with impact-ordered postings.
 
-Vectors are indexed in blocks.  For every dimension a block lists its vectors by component
-in steps of falling impact.  A query takes the strongest segments of all dimensions first
-and tracks the best score that each vector can still reach.  It stops only when few vectors
+Vectors are indexed in blocks.  For every dimension a block lists its vectors by component.
+An impact is what a component adds to a score, above the least that its dimension can add.
+A query goes down in levels of impact, the same for all dimensions, so that it takes the strongest
+segments first wherever they are, and tracks the best score that each vector can still reach.  It stops only when few vectors
 can reach the current k-th score, and those are scored exactly.
 """
 
@@ -19,10 +20,10 @@ from flipwatch.llm.tables import stored
 from flipwatch.session import ship_package
 
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 512
-# Shares of the impact range after which a query checks whether it may stop.
-TIERS = (0.5, 0.3, 0.1, 0.0)
+# Levels of impact, as shares of the greatest, after which a query checks whether it may stop.
+LEVELS = (0.5, 0.3, 0.15, 0.0)
 FEW = 0.05  # share of a block's vectors worth scoring exactly
-PACKED = "block int, width int, ids binary, vectors binary"
+PACKED = "block int, width int, ids binary, vectors binary, postings binary"
 
 
 def to_integers(vector: Column, scale: int = 256) -> Column:
@@ -31,7 +32,7 @@ def to_integers(vector: Column, scale: int = 256) -> Column:
     return F.when(~odd, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def _packed(rows: DataFrame, per_block: int) -> tuple[DataFrame, int]:
+def _packed(rows: DataFrame, per_block: int, with_postings: bool = False) -> tuple[DataFrame, int]:
     """Vectors of equal width in blocks of about ``per_block``, chosen by a hash of the id."""
     blocks = max(1, math.ceil(rows.count() / per_block))
 
@@ -39,18 +40,23 @@ def _packed(rows: DataFrame, per_block: int) -> tuple[DataFrame, int]:
         part = part.sort_values("vec_id")
         vectors = np.array(part["v"].tolist(), "i8")
         return pd.DataFrame({"block": [part["block"].iloc[0]], "width": [vectors.shape[1]],
-                             "ids": [part["vec_id"].to_numpy("i8").tobytes()], "vectors": [vectors.tobytes()]})
+                             "ids": [part["vec_id"].to_numpy("i8").tobytes()], "vectors": [vectors.tobytes()],
+                             "postings": [postings(vectors).tobytes() if with_postings else None]})
 
     keyed = rows.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.size("v").alias("width"))
     return keyed.groupBy("block", "width").applyInPandas(pack, PACKED), blocks
 
 
+def postings(vectors: np.ndarray) -> np.ndarray:
+    """Per dimension, the places of the vectors from largest to smallest component."""
+    return np.argsort(-vectors, axis=0, kind="stable").T.astype("i4")
+
+
 class ImpactIndex:
-    """One block's postings: per dimension, its vectors from largest to smallest component."""
+    """One block of vectors with its postings."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(-vectors, axis=0, kind="stable").T.copy()
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray):
+        self.ids, self.vectors, self.order = ids, vectors, order.astype("i8")
         self.values = np.take_along_axis(vectors.T, self.order, axis=1)
 
     def segment(self, d: int, weight: int, share: float) -> tuple[np.ndarray, np.ndarray, int]:
@@ -68,13 +74,16 @@ class ImpactIndex:
     def search(self, query: np.ndarray, k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors, ties to the smaller id."""
         n = len(self.ids)
-        weights = sorted(((abs(int(w)), d, int(w)) for d, w in enumerate(query) if w), reverse=True)
+        ends = query * self.values[:, [0, -1]].T
+        most, spans = ends.max(axis=0), np.abs(ends[0] - ends[1])
         possible = np.arange(n)
-        for share in TIERS:
+        for level in LEVELS:
             # What a vector can reach: its known impacts, and for the others the best one left.
-            reach, left = np.zeros(n, "i8"), 0
-            for _, d, weight in weights:
-                at, impacts, below = self.segment(d, weight, share)
+            floor = level * spans.max()
+            strong = (spans > floor) & (query != 0)
+            reach, left = np.zeros(n, "i8"), int(most[~strong].sum())
+            for d in np.flatnonzero(strong):
+                at, impacts, below = self.segment(d, int(query[d]), floor / spans[d])
                 reach[at] += impacts - below
                 left += below
             reach += left
@@ -102,7 +111,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def once(df):
         return df.where(F.col("vec_id").isNotNull() & (F.size("v") > 0)).groupBy("vec_id").agg(F.max("v").alias("v"))
 
-    index, blocks = _packed(stored(once(vectors), "vectors"), BLOCK_VECTORS)
+    index, blocks = _packed(stored(once(vectors), "vectors"), BLOCK_VECTORS, with_postings=True)
     asked, _ = _packed(stored(once(queries), "vectors"), BLOCK_QUERIES)
     # Every block of queries visits every block of the index.
     visits = asked.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
@@ -110,8 +119,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         out, width = [], int(part["width"].iloc[0])
-        read = lambda data, *shape: np.frombuffer(data, "i8").reshape(*shape)
-        index = ImpactIndex(read(part["ids"].iloc[0], -1), read(part["vectors"].iloc[0], -1, width))
+        read = lambda data, *shape, kind="i8": np.frombuffer(data, kind).reshape(*shape)
+        block = part.iloc[0]
+        index = ImpactIndex(read(block["ids"], -1), read(block["vectors"], -1, width), read(block["postings"], width, -1, kind="i4"))
         for ids, rows in zip(part["query_ids"], part["queries"]):
             for query_id, query in zip(read(ids, -1), read(rows, -1, width)):
                 found, scores = index.search(query, k, query_id)
