@@ -352,21 +352,26 @@ def alerts_per_run(samples: DataFrame, runs: dict[str, list[Rule]], *,
     return counts.select(F.inline(rows))
 
 
-def render_rule_messages(settings: DataFrame) -> DataFrame:
-    """Raise and clear texts of each built-in settings row, with its threshold."""
-    builtin = settings.filter((F.col("kind") == "builtin") & F.col("rule").isin(*BUILTIN_NAMES))
-    t = threshold_text(F.col("threshold").cast("double"), F.col("threshold_type"))
+def builtin_texts(rule: Column, threshold: Column) -> tuple[Column, Column]:
+    """Raise and clear text of the built-in rule that ``rule`` names, with a threshold given as text."""
 
     def text(which: int) -> Column:
         expr = None
         for name in BUILTIN_NAMES:
             template = (BUILTIN_MESSAGES[name].raise_text, BUILTIN_MESSAGES[name].clear_text)[which]
             head, _, tail = template.partition("{t}")
-            piece = F.concat(F.lit(head), t, F.lit(tail))
-            expr = F.when(F.col("rule") == name, piece) if expr is None else expr.when(F.col("rule") == name, piece)
+            piece = F.concat(F.lit(head), threshold, F.lit(tail))
+            expr = F.when(rule == name, piece) if expr is None else expr.when(rule == name, piece)
         return expr
 
-    return builtin.select("setting_id", "rule", text(0).alias("raise_msg"), text(1).alias("clear_msg"))
+    return text(0), text(1)
+
+
+def render_rule_messages(settings: DataFrame) -> DataFrame:
+    """Raise and clear texts of each built-in settings row, with its threshold."""
+    builtin = settings.filter((F.col("kind") == "builtin") & F.col("rule").isin(*BUILTIN_NAMES))
+    raised, cleared = builtin_texts(F.col("rule"), threshold_text(F.col("threshold").cast("double"), F.col("threshold_type")))
+    return builtin.select("setting_id", "rule", raised.alias("raise_msg"), cleared.alias("clear_msg"))
 
 
 def alert_flapping(samples: DataFrame, k: int = 3, window: int = 60, rules: Sequence[Rule] | None = None, *,

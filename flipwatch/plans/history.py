@@ -17,11 +17,22 @@ from flipwatch.operators.detect import PAYLOAD_TIMES, alerts, evaluate
 from flipwatch.operators.layout import DEFAULT_SKEW, SkewPolicy, drop_layout, layout_series
 from flipwatch.operators.totals import with_running_totals
 from flipwatch.rules import KOfNRule, MovingAverageRule, builtin_pack, measure, standard_pack
-from flipwatch.schema import ORDER_COLUMN, RAISE_LEVEL, SERIES_KEYS
+from flipwatch.schema import ORDER_COLUMN, PROBE_FIELD_NAMES, RAISE_LEVEL, SERIES_KEYS
 
 KEYS = list(SERIES_KEYS)
 
 
+def distinct_measurements(*samples: DataFrame) -> DataFrame:
+    """Each measurement of some probe tables once, with the number of its ``deliveries``.
+
+    Rows that agree in ``record_key`` and all payload fields are deliveries of one
+    measurement, wherever and whenever they arrived.  Nulls are equal, and so are NaNs.
+    """
+    values = ["record_key", *PROBE_FIELD_NAMES]
+    every = reduce(DataFrame.unionByName, [s.select(*values) for s in samples])
+    return every.groupBy(*values).agg(F.count(F.lit(1)).alias("deliveries"))
+
+
 def _lower_is_stricter(rule: KOfNRule | MovingAverageRule) -> bool:
     return isinstance(rule, KOfNRule) and rule.comparison == "<="
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flipwatch.functions.selection import kth_smallest
 from flipwatch.plans import batch, history
-from flipwatch.plans.logs import open_alerts_from_log
+from flipwatch.plans.logs import missing_alerts, open_alerts_from_log
 from flipwatch.plans.settings import custom_rules, rules_for_run, runs_with_builtin_rules
 from flipwatch.rules import (
     BUILTIN_NAMES,
@@ -31,6 +31,7 @@ from flipwatch.sources import alert_codec, probes
 from flipwatch.sources.tables import (
     read_alert_messages,
     read_probe_messages,
+    read_probe_records,
     read_probe_samples,
     read_rule_settings,
     spread_if_coarse,
@@ -309,6 +310,54 @@ def probe_alerting_batch_as_coded(spark: SparkSession, data_dir: str) -> DataFra
     return replay_topic(spark, spread_if_coarse(read_probe_messages(spark, data_dir)), out, as_coded=True)
 
 
+def repair_topic(spark: SparkSession, messages: DataFrame, alert_messages: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the open alerts of an alert topic in line with the stored probe topic.
+
+    Writes the raises and clears that the alert topic lacks to ``out_dir/alerts`` (JSON
+    lines with ``key``, ``value`` and ``rule``, keyed by stream name, to be appended to the
+    topic) and returns them as decoded from there.  Once they are appended, nothing is missing.
+    """
+    configure(spark)
+    ensure_checkpoint_dir(spark)
+    good = probes.decode_probes(messages).checkpoint()
+    missing = missing_alerts(batch.alert_table(good, standard_pack()), alert_codec.decode_alerts(alert_messages))
+    encoded = missing.select(F.col("stream_id").alias("key"), alert_codec.alert_value(F.col("threshold_type")).alias("value"), "rule")
+    encoded.write.json(f"{out_dir}/alerts")
+    written = spark.read.schema("key string, value string, rule string").json(f"{out_dir}/alerts")
+    rows = alert_codec.decode_alerts(written.withColumn("seq", F.lit(None).cast("long")), key_column="key", keep=("rule",))
+    return rows.select("level", "rule", "stream_id", "monitor_id", "task_id", "threshold")
+
+
+def repair_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raises and clears that the stored alert topic lacks after an outage, also written as messages."""
+    messages = spread_if_coarse(read_probe_messages(spark, data_dir))
+    return repair_topic(spark, messages, read_alert_messages(spark, data_dir), run_folder(spark, "repair"))
+
+
+def probe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of the earlier extract and both probe topics, each measurement once.
+
+    Writes the history as a table and undecodable messages of both topics to a quarantine
+    next to it, and returns the history.
+    """
+    configure(spark)
+    ensure_checkpoint_dir(spark)
+    out = run_folder(spark, "history")
+    place = ["topic", "topic_partition"]
+
+    def classified(messages: DataFrame, topic: str, copies: list[str]) -> DataFrame:
+        named = spread_if_coarse(messages).withColumn("topic", F.lit(topic))
+        return probes.classify(named, place).dropDuplicates(copies)
+
+    # Stored, as both the history and the quarantine read it.
+    decoded = classified(read_probe_messages(spark, data_dir), "probe_messages", ["seq"]).unionByName(
+        classified(read_probe_records(spark, data_dir), "probe_records", ["topic_partition", "seq"])).checkpoint()
+    good, bad = probes.split_decoded(decoded, place)
+    bad.write.parquet(f"{out}/quarantine")
+    history.distinct_measurements(read_probe_samples(spark, data_dir), good).write.parquet(f"{out}/measurements")
+    return spark.read.parquet(f"{out}/measurements")
+
+
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raise, how long after its payload time the sample reached the topic.
 
