@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flipwatch.operators.detect import alert_time, sample_clock
 from flipwatch.sources import probes
@@ -41,3 +42,21 @@ def test_alert_times_are_utc_and_null_out_of_range(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+
+
+def test_plain_messages_are_read_as_all_others(spark):
+    # Made-up messages; an extra field that holds a list keeps the second form from being plain.
+    bodies = ['"es":12', '"es":12.7,"davg":12.7', '"es":-3.9,"rate":0.25', '"es":0,"es":5', '"timestamp":1772409636139,"x_1":4',
+              '"timestamp":999999999999999', '"es":99999999.999999', ' "es" : 1 ,\n "dmin" : -20.000001 ', '"es":01', '"es":1.', '"es":-0.5',
+              '"es":1234567890123456789', '"es":1e2', '"es":null', '"es":"7"', '"es":1,', '"es" 1']
+    schema = "seq long, record_key string, value string"
+    plain = spark.createDataFrame([(i, "k", "{" + b + "}") for i, b in enumerate(bodies)], schema)
+    other = spark.createDataFrame([(i, "k", '{"other":[],' + b + "}") for i, b in enumerate(bodies)], schema)
+    fast, slow = (sorted(map(tuple, probes.classify(m).drop("value").collect())) for m in (plain, other))
+    assert fast == slow and {r[0] for r in fast if r[-1] is None} >= set(range(8))
+    assert plain.where(F.col("value").rlike(probes.PLAIN)).count() == 8 and other.where(F.col("value").rlike(probes.PLAIN)).count() == 0
+
+
+def test_long_messages_that_are_not_plain_are_told_apart_quickly(spark):
+    long = "{" + ",".join(f'"field_{i}": 123456789012' for i in range(60)) + ', "last": oops}'
+    assert spark.range(2000).where(F.concat(F.lit(long), F.col("id").cast("string")).rlike(probes.PLAIN)).count() == 0
