@@ -22,6 +22,16 @@ ALERT_FIELDS = ("ts", "level", "cat", "msg", "data")
 DATA_FIELDS = ("stream_id", "monitor_id", "task_id", "threshold")
 
 
+_TEXT = r'(?:null|"[^"\\\x00-\x1F]*+")'
+_WHOLE = r"(?:null|0|-?[1-9][0-9]{0,17}+)"
+# An alert as this module writes it, without escapes in its texts.  All of these are valid.
+PLAIN = (
+    rf'\A\{{"ts":{_TEXT},"level":[0-9],"cat":{_TEXT},"msg":{_TEXT},"data":\{{"stream_id":{_TEXT},'
+    rf'"monitor_id":{_WHOLE},"task_id":{_WHOLE},"threshold":-?[1-9][0-9]{{0,14}}+(?:\.[0-9]{{1,6}}+)?\}}\}}\z'
+)
+_TYPED = "ts string, level int, cat string, msg string, data struct<stream_id: string, monitor_id: bigint, task_id: bigint, threshold: double>"
+
+
 def threshold_json(threshold: Column, threshold_type: Column) -> Column:
     """The threshold as a VARIANT, so it prints as ``80`` or ``150.0``."""
     return F.when(
@@ -82,8 +92,10 @@ def decode_alerts(messages: DataFrame, key_column: str = "msg_key", keep: tuple[
     """
     configure(messages.sparkSession)
     # A generator keeps the optimizer from parsing the value anew for every field.
-    staged = messages.select("*", F.inline(F.array(F.struct(sole_json(F.col("value")).alias("_v")))))
-    vv = F.col("_v")
+    told_apart = messages.withColumn("_plain", F.coalesce(F.col("value").rlike(PLAIN), F.lit(False)))
+    plain, vv = F.col("_plain"), F.col("_v")
+    staged = told_apart.select("*", F.inline(F.array(F.struct(
+        F.from_json(F.when(plain, F.col("value")), _TYPED).alias("_a"), sole_json(F.when(~plain, F.col("value"))).alias("_v")))))
 
     def field(path: str) -> Column:
         return F.variant_get(vv, path, "variant")
@@ -109,16 +121,20 @@ def decode_alerts(messages: DataFrame, key_column: str = "msg_key", keep: tuple[
         & _typed_ok(field("$.data.threshold"), ("BIGINT", "DOUBLE", "DECIMAL"))
         & F.coalesce(F.try_variant_get(vv, "$.level", "bigint").between(-(2**31), 2**31 - 1), F.lit(True))
     )
-    return staged.filter(F.coalesce(valid, F.lit(False))).select(
+
+    def value(path: str, kind: str) -> Column:
+        return F.when(plain, F.col(f"_a.{path}")).otherwise(F.try_variant_get(vv, f"$.{path}", kind))
+
+    return staged.filter(plain | F.coalesce(valid, F.lit(False))).select(
         F.col("seq"),
         F.col(key_column).alias("msg_key"),
-        F.try_variant_get(vv, "$.ts", "string").alias("ts"),
-        F.try_variant_get(vv, "$.level", "int").alias("level"),
-        F.try_variant_get(vv, "$.cat", "string").alias("cat"),
-        F.try_variant_get(vv, "$.msg", "string").alias("msg"),
-        F.try_variant_get(vv, "$.data.stream_id", "string").alias("stream_id"),
-        F.try_variant_get(vv, "$.data.monitor_id", "bigint").alias("monitor_id"),
-        F.try_variant_get(vv, "$.data.task_id", "bigint").alias("task_id"),
-        F.try_variant_get(vv, "$.data.threshold", "double").alias("threshold"),
+        value("ts", "string").alias("ts"),
+        value("level", "int").alias("level"),
+        value("cat", "string").alias("cat"),
+        value("msg", "string").alias("msg"),
+        value("data.stream_id", "string").alias("stream_id"),
+        value("data.monitor_id", "bigint").alias("monitor_id"),
+        value("data.task_id", "bigint").alias("task_id"),
+        value("data.threshold", "double").alias("threshold"),
         *[F.col(c) for c in keep],
     )

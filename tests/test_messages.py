@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flipwatch.operators.detect import alert_time, sample_clock
-from flipwatch.sources import probes
+from flipwatch.sources import alert_codec, probes
 from flipwatch.streaming import service
 
 
@@ -60,3 +60,16 @@ def test_plain_messages_are_read_as_all_others(spark):
 def test_long_messages_that_are_not_plain_are_told_apart_quickly(spark):
     long = "{" + ",".join(f'"field_{i}": 123456789012' for i in range(60)) + ', "last": oops}'
     assert spark.range(2000).where(F.concat(F.lit(long), F.col("id").cast("string")).rlike(probes.PLAIN)).count() == 0
+
+
+def test_alerts_as_written_are_read_as_all_others(spark):
+    # Made-up alerts; a space keeps the second form from being plain.
+    text = '{"ts":%s,"level":4,"cat":"Delay","msg":"a: {b}, é","data":{"stream_id":%s,"monitor_id":%s,"task_id":null,"threshold":%s}}'
+    values = [text % v for v in [('"2026-03-02T00:00Z"', '"s0"', "10100035", "80"), ("null", "null", "null", "150.5"), ('""', '"s"', "0", "-7.25")]]
+    rejected = [text % v for v in [("5", '"s"', "1", "80"), ("null", '"s"', '"1"', "80"), ("null", '"s"', "1", "080")]]
+    schema = "seq long, msg_key string, value string"
+    plain = spark.createDataFrame([(i, "k", v) for i, v in enumerate(values + rejected)], schema)
+    other = plain.withColumn("value", F.concat(F.lit(" "), F.col("value")))
+    fast, slow = (alert_codec.decode_alerts(m).orderBy("seq").collect() for m in (plain, other))
+    assert fast == slow and [r.seq for r in fast] == [0, 1, 2] and fast[2].threshold == -7.25
+    assert plain.where(F.col("value").rlike(alert_codec.PLAIN)).count() == 3
