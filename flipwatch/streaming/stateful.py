@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flipwatch.operators.detect import PAYLOAD_TIMES, Evaluated
-from flipwatch.rules import KOfNRule, MovingAverageRule, Rule, measure
+from flipwatch.rules import KOfNRule, MovingAverageRule, Rule, WindowPredicateRule, measure
 from flipwatch.schema import ORDER_COLUMN, SERIES_KEYS
 from flipwatch.streaming.fold import fold_series
 
@@ -45,32 +45,65 @@ def input_columns(rule: Rule, i: int) -> list[Column]:
 
 def rule_inputs(rules: Sequence[Rule], rows: pd.DataFrame) -> list[np.ndarray]:
     """Per rule, its :func:`input_columns` as one array."""
-    names = [[c for c in rows.columns if c.startswith(f"_x{i}_")] for i in range(len(rules))]
-    return [rows[n].to_numpy(dtype="float64") for n in names]
+    return split_inputs(rules, rows[[c for c in rows.columns if c.startswith("_x")]].to_numpy(dtype="float64"))
 
 
-def _whole(value, n: int) -> pd.array:
-    return pd.array([None if pd.isna(value) else int(value)] * n, dtype="Int64")
+def split_inputs(rules: Sequence[Rule], values: np.ndarray) -> list[np.ndarray]:
+    """The columns of ``values`` that belong to each rule."""
+    widths = [len(r.columns) if isinstance(r, WindowPredicateRule) else 1 for r in rules]
+    ends = np.cumsum(widths)
+    return [values[:, end - width:end] for width, end in zip(widths, ends)]
+
+
+def in_order(places: np.ndarray, ends: dict[int, int], order: Sequence[np.ndarray]) -> np.ndarray:
+    """Which rows are new, each message once, in the order in which they count.
+
+    ``places`` holds position and topic partition of each row.
+    """
+    seq, partition = places[:, 0], places[:, 1]
+    known = np.zeros(len(seq), dtype=bool)
+    for p, end in ends.items():
+        known |= (partition == p) & (seq <= end)
+    at = np.lexsort((seq, partition))
+    copies = (np.diff(seq[at]) == 0) & (np.diff(partition[at]) == 0)
+    known[at[1:][copies]] = True
+    new = np.flatnonzero(~known)
+    return new[np.lexsort([c[new] for c in (partition, *reversed(order))])]
 
 
 def make_fold(rules: Sequence[Rule], order: Sequence[str], flips_only: bool):
+    """The function that follows one series.
+
+    Most series have few rows in a micro-batch, so it works on plain arrays: a data frame
+    takes longer to set up than such a series to fold.
+    """
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
+        rows = list(chunks)
+
+        def column(name: str) -> np.ndarray:
+            return np.concatenate([c[name].to_numpy() for c in rows])
+
+        places, inputs = np.stack(column("places")), np.stack(column("inputs")).astype("float64", copy=False)
         ends, entries = state.get if state.exists else ([], [])
         ends = {e["topic_partition"]: e["seq"] for e in ends}
         entries = {e["tag"]: (e["values"], e["missing"], e["exceeded"]) for e in entries}
-        for partition, end in ends.items():
-            rows = rows[(rows["topic_partition"] != partition) | (rows["seq"] > end)]
-        rows = rows.drop_duplicates(["topic_partition", "seq"]).sort_values([*order, "topic_partition"])
-        if rows.empty:
+        new = in_order(places, ends, [places[:, 0] if c == ORDER_COLUMN else places[:, 1] if c == "topic_partition" else column(c) for c in order])
+        if not len(new):
             return
-        verdicts, flips, entries = fold_series(rules, rule_inputs(rules, rows), entries)
-        ends.update(rows.groupby("topic_partition")["seq"].max().items())
-        state.update(([(int(p), int(s)) for p, s in ends.items()], [(tag, *entry) for tag, entry in entries.items()]))
-        out = rows[["seq", "topic_partition", "timestamp"]].assign(
-            record_key=key[0], task_id=_whole(key[1], len(rows)), monitor_id=_whole(key[2], len(rows)),
-            **{f"_v{i}": v for i, v in enumerate(verdicts)}, **{f"_c{i}": c for i, c in enumerate(flips)})
-        yield out[np.any(flips, axis=0)] if flips_only else out
+        places = places[new]
+        verdicts, flips, entries = fold_series(rules, split_inputs(rules, inputs[new]), entries)
+        for p in np.unique(places[:, 1]).tolist():
+            ends[p] = int(places[places[:, 1] == p, 0].max())
+        state.update((list(ends.items()), [(tag, *entry) for tag, entry in entries.items()]))
+        flags = np.stack([*verdicts, *flips])
+        if flips_only:
+            flipped = flags[len(rules):].any(axis=0)
+            if not flipped.any():
+                return
+            places, flags = places[flipped], flags[:, flipped]
+        ids = [None if pd.isna(k) else k if isinstance(k, str) else int(k) for k in key]
+        yield pd.DataFrame({"places": list(places), "flags": list(flags.T), **{
+            name: np.full(len(places), value, dtype=object) for name, value in zip(SERIES_KEYS, ids)}})
 
     return fold
 
@@ -88,15 +121,19 @@ def evaluate_stream(samples: DataFrame, rules: Sequence[Rule], *, order: Sequenc
     rules = tuple(rules)
     time = F.when(F.col("timestamp").between(*PAYLOAD_TIMES), F.col("timestamp"))
     extra = [c for c in order if c != ORDER_COLUMN and c != "topic_partition"]
-    slim = samples.select(
-        *SERIES_KEYS, ORDER_COLUMN, F.coalesce("topic_partition", F.lit(-1)).alias("topic_partition"), *extra,
-        F.coalesce(time, F.lit(NO_TIME)).alias("timestamp"), *[c for i, r in enumerate(rules) for c in input_columns(r, i)])
-    flags = "".join(f", _v{i} boolean, _c{i} boolean" for i in range(len(rules)))
+    places = F.array(F.col(ORDER_COLUMN), F.coalesce("topic_partition", F.lit(-1)).cast("long"), F.coalesce(time, F.lit(NO_TIME)))
+    # Every column costs time for each series, so there are few.
+    slim = samples.select(*SERIES_KEYS, *extra, places.alias("places"),
+                          F.array(*[c for i, r in enumerate(rules) for c in input_columns(r, i)]).alias("inputs"))
     out = slim.groupBy(*SERIES_KEYS).applyInPandasWithState(
         make_fold(rules, order, flips_only),
-        outputStructType="seq long, topic_partition int, timestamp long, record_key string, task_id long, monitor_id long" + flags,
+        outputStructType="places array<long>, flags array<boolean>, record_key string, task_id long, monitor_id long",
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return Evaluated(out, rules, tuple(SERIES_KEYS), ORDER_COLUMN)
+    frame = out.select(
+        F.col("places")[0].alias("seq"), F.col("places")[1].cast("int").alias("topic_partition"), F.col("places")[2].alias("timestamp"),
+        *SERIES_KEYS, *[F.col("flags")[i].alias(f"_v{i}") for i in range(len(rules))],
+        *[F.col("flags")[len(rules) + i].alias(f"_c{i}") for i in range(len(rules))])
+    return Evaluated(frame, rules, tuple(SERIES_KEYS), ORDER_COLUMN)

@@ -10,7 +10,7 @@ from flipwatch.schema import ALERT_COLUMNS
 from flipwatch.streaming import jobs as stream_jobs
 from flipwatch.streaming import service
 from flipwatch.streaming.fold import fold_series
-from flipwatch.streaming.stateful import input_columns, rule_inputs
+from flipwatch.streaming.stateful import input_columns, make_fold, rule_inputs
 from tests.helpers import samples_frame, series
 
 
@@ -82,3 +82,27 @@ def test_state_table_and_verdicts_equal_batch(spark, sf001):
     verdicts = batch.verdict_table(decoded).toPandas()
     cols = list(verdicts.columns)
     assert rowset(streamed, cols) == rowset(verdicts, cols)
+
+
+def test_a_short_series_takes_little_python(spark):
+    """Most series have few rows in a micro-batch, so the fixed work for each one decides the time."""
+    import cProfile
+    import pstats
+
+    import numpy as np
+    import pandas as pd
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get = value
+
+    rules = [builtin_rule("sla")]
+    chunk = pd.DataFrame({"places": [np.array([i, 0, 0]) for i in (3, 1, 2, 2)], "inputs": [np.array([1.0])] * 4})
+    state, profile = State(), cProfile.Profile()
+    profile.enable()
+    assert list(make_fold(rules, ("seq",), True)(("s0", 1, None), iter([chunk]), state)) == []
+    profile.disable()
+    assert state.get[0] == [(0, 3)] and state.get[1][0][1] == [1.0] * 3
+    assert pstats.Stats(profile).total_calls < 1000
