@@ -10,7 +10,7 @@ from flipwatch.schema import ALERT_COLUMNS
 from flipwatch.streaming import jobs as stream_jobs
 from flipwatch.streaming import service
 from flipwatch.streaming.fold import fold_series
-from flipwatch.streaming.stateful import input_columns, make_fold, rule_inputs
+from flipwatch.streaming.stateful import input_columns, make_fold, rule_inputs, series_keys, series_name
 from tests.helpers import samples_frame, series
 
 
@@ -106,3 +106,46 @@ def test_a_short_series_takes_little_python(spark):
     profile.disable()
     assert state.get[0] == [(0, 3)] and state.get[1][0][1] == [1.0] * 3
     assert pstats.Stats(profile).total_calls < 1000
+
+
+def test_series_of_a_group_are_followed_together(spark):
+    """One call gives each of many series what it would get alone, with little work for each."""
+    import cProfile
+    import pstats
+
+    import numpy as np
+    import pandas as pd
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+    rules, many = standard_pack(), 300
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"series": [f"s{i % many}" for i in range(60 * many)]})
+    rows["places"] = [np.array([i, i % 3, 0]) for i in rng.permutation(len(rows))]
+    flags = (rng.random((len(rows), len(rules))) < 0.8).astype(float)
+    flags[:, 1] = np.where(rng.random(len(rows)) < 0.05, np.nan, rng.normal(150, 20, len(rows)))
+    rows["inputs"] = list(flags)
+    seq = rows["places"].str[0]
+    batches = [rows[seq < 9000], rows[seq >= 8000]]  # some messages come twice
+    fold = make_fold(rules, ("seq",), True)
+
+    def flips(parts, state):
+        return [(p[0], *f) for part in parts for out in fold((0,), iter([part]), state) for p, f in zip(out["places"], out["flags"])]
+
+    profile = cProfile.Profile()
+    profile.enable()
+    together = flips(batches, State())
+    profile.disable()
+    alone = [f for i in range(many) for f in flips([b[b["series"] == f"s{i}"].drop(columns="series") for b in batches], State())]
+    assert len(together) > many and sorted(together) == sorted(alone)
+    assert pstats.Stats(profile).total_calls < 400 * many
+
+
+def test_series_names_keep_their_keys(spark):
+    keys = [("a:b", 1, 2), ("a", 1, None), ("a", None, 1), (None, 1, 1), ("", 1, 1), ("=", -5, 2**62 + 1), (None, None, None), ("ü\n:", 0, 0)]
+    names = spark.createDataFrame(keys, "record_key string, task_id long, monitor_id long").select(series_name().alias("name")).distinct()
+    assert {tuple(r) for r in names.select(*series_keys(F.col("name"))).collect()} == set(keys)
