@@ -67,11 +67,10 @@ def stream_probe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land decoded probes in a typed table and undecodable ones in a quarantine table."""
     def sinks(stream, run):
-        good, bad = service.decoded(stream)
-        return {"typed": _messages(good), "quarantine": _messages(bad)}
+        return {"decoded": lambda path, checkpoint: [service.start_decoded(stream, path, checkpoint)]}
 
     root = replay(read_probe_messages(spark, data_dir), "decode", sinks)
-    return spark.read.parquet(f"{root}/typed").select("seq", "record_key", *PAYLOAD_NAMES)
+    return spark.read.parquet(f"{root}/decoded/typed").select("seq", "record_key", *PAYLOAD_NAMES)
 
 
 def stream_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ repeating or losing alerts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ DEFAULT_OFFSETS_PER_TRIGGER = 2_000_000
 MESSAGE_ID = ("topic_partition", "seq")
 # The order in which messages of several partitions arrived.
 ARRIVAL = ("append_ts", "topic_partition", "seq")
+# What decoded messages keep of their records, besides key and ``seq``.
+CARRIED = ("topic_partition", "append_ts")
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, *, files_per_trigger: int | None = 1) -> DataFrame:
@@ -82,36 +84,59 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
-def append_new(batch: DataFrame, path: str) -> None:
+def append_new(batch: DataFrame, path: str, *, ids: Sequence[str] = MESSAGE_ID,
+               split: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None) -> None:
     """Append the messages of a micro-batch that a table does not hold yet.
 
-    A message is known by its topic partition and ``seq``.  Only the part of the table
+    A message is known by its ``ids``: topic partition and ``seq``.  Only the part of the table
     within the batch's ``seq`` range is read, and a repeated batch appends nothing.
+    ``split`` deals the messages out to several tables in folders under ``path``, by name.
     """
-    rows = batch.dropDuplicates(list(MESSAGE_ID)).persist()  # read twice, decoded once
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(list(ids)).persist()  # read several times, decoded once
     try:
         low, high = rows.agg(F.min("seq"), F.max("seq")).first()
         if low is None:
             return
-        new = rows
-        if table_exists(batch.sparkSession, path):
-            known = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("seq").between(low, high))
-            new = rows.join(known.select(*MESSAGE_ID).distinct(), list(MESSAGE_ID), "left_anti")
-        new.write.mode("append").parquet(path)
+        parts = {path: rows} if split is None else {f"{path}/{name}": part for name, part in split(rows).items()}
+        for table, new in parts.items():
+            if table_exists(spark, table):
+                known = spark.read.schema(new.schema).parquet(table).where(F.col("seq").between(low, high))
+                new = new.join(known.select(*ids).distinct(), list(ids), "left_anti")
+            new.write.mode("append").parquet(table)
     finally:
         rows.unpersist()
 
 
-def start_table(df: DataFrame, path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Land a stream of messages in a table that holds each message once."""
-    writer = df.writeStream.foreachBatch(lambda batch, _id: append_new(batch, path)).option("checkpointLocation", checkpoint)
+def start_table(df: DataFrame, path: str, checkpoint: str, *, available_now: bool = True, ids: Sequence[str] = MESSAGE_ID,
+                split: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None) -> StreamingQuery:
+    """Land a stream of messages in a table that holds each message once, or in several (see :func:`append_new`)."""
+    writer = df.writeStream.foreachBatch(lambda batch, _id: append_new(batch, path, ids=ids, split=split))
+    writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def decoded(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed samples, rejected messages) of a message stream, copies not yet dropped."""
-    carry = ["topic_partition", "append_ts"]
-    return probes.split_decoded(probes.classify(messages, carry), carry)
+def decoded(messages: DataFrame, *, carry: Sequence[str] = CARRIED, classified: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(typed samples, rejected messages) of a message stream, copies not yet dropped.
+
+    Messages that are ``classified`` already are only split.
+    """
+    return probes.split_decoded(messages if classified else probes.classify(messages, carry), carry)
+
+
+def start_decoded(messages: DataFrame, path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Land typed samples in ``path/typed`` and rejected messages in ``path/quarantine``, each message once.
+
+    One query fills both tables, so that every message is read and decoded once.  Both have the
+    column ``rejected``: micro-batches are laid out by it, so that no row moves to find known ones.
+    """
+    kept = [*CARRIED, "rejected"]
+
+    def split(rows: DataFrame) -> dict[str, DataFrame]:
+        return dict(zip(("typed", "quarantine"), decoded(rows, carry=kept, classified=True)))
+
+    rows = probes.classify(messages, CARRIED).withColumn("rejected", F.col("reason").isNotNull())
+    return start_table(rows, path, checkpoint, available_now=available_now, ids=[*MESSAGE_ID, "rejected"], split=split)
 
 
 def alert_stream(messages: DataFrame, rules: Sequence[Rule], clock: Column | None = None, *,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flipwatch.plans import batch, jobs
 from flipwatch.plans.settings import configured_rules, custom_rules, rules_for_run
 from flipwatch.rules import as_coded_pack, builtin_rule, dmax_sustained_rule, standard_pack
+from flipwatch.schema import MESSAGE_SCHEMA
 from flipwatch.sources import alert_codec, probes, tables
 from flipwatch.streaming import jobs as stream_jobs
 from flipwatch.streaming import service
@@ -55,6 +56,34 @@ def test_ingest_and_decode_keep_every_message_once(spark, small, decoded):
     assert rows(stream_jobs.stream_decode_to_table(spark, small), ["seq", "es", "davg"]) == rows(decoded, ["seq", "es", "davg"])
 
 
+def test_decoding_to_tables_reads_each_message_once(spark, small, monkeypatch):
+    read, run = [], service.run
+
+    def counted(query):
+        run(query)
+        read.extend(p.numInputRows for p in query.recentProgress)
+
+    monkeypatch.setattr(service, "run", counted)
+    stream_jobs.stream_decode_to_table(spark, small)
+    assert sum(read) == tables.read_probe_messages(spark, small).count()
+
+
+def test_decoded_tables_hold_each_message_once(spark, tmp_path):
+    # Made-up messages, some of them broken.  Number 5 comes in a good and in a broken form, and both are kept.
+    first = [(1, "k", '{"es": 1}', 0), (1, "k", '{"es": 1}', 0), (1, "k", '{"es": 1}', 1), (2, None, '{"es": 2}', 0), (3, "k", None, 0), (3, "k", None, 0),
+             (4, None, "", 0), (5, "k", '{"es": 5}', 0), (5, "k", "oops", 0), (5, "k", "oops", 0)]
+    again = [(3, "k", None, 0), (4, "k", '{"es": 4}', 0), (5, "k", '{"es": 5}', 0), (6, "k", "[1]", 0), (7, "k", "{}", None)]
+    for messages in (first, again, [(8, "k", '{"es": 8}', 0)]):
+        landed = spark.createDataFrame(messages, "seq long, record_key string, value string, topic_partition int").withColumn("append_ts", F.timestamp_seconds("seq"))
+        landed.select(MESSAGE_SCHEMA.names).write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = service.topic_stream(spark, str(tmp_path / "landing"), files_per_trigger=None)
+        service.run(service.start_decoded(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    typed, rejects = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("typed", "quarantine"))
+    assert rows(typed, ["topic_partition", "seq", "record_key", "es"]) == rows(spark.createDataFrame(
+        [(0, 1, "k", 1), (1, 1, "k", 1), (0, 2, None, 2), (0, 5, "k", 5), (0, 4, "k", 4), (None, 7, "k", 0), (0, 8, "k", 8)], "a int, b long, c string, d long"), ["a", "b", "c", "d"])
+    assert rows(rejects, ["seq", "record_key", "value"]) == [(3, "k", None), (4, None, ""), (5, "k", "oops"), (6, "k", "[1]")]
+
+
 def test_a_threshold_goes_on_where_it_was_last_in_force(spark, small, decoded):
     first, second = cuts(tables.read_probe_messages(spark, small), (1 / 3, 2 / 3))
     others = [r for r in standard_pack() if r.name != "sla"]
