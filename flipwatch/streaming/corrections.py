stream_late_corrections: evaluate the rules once per micro-batch

Symptom: Each micro-batch worked out its alerts twice, once to find new alerts and once to find withdrawn ones, and read the stored samples twice each time.
Evidence: The plan that writes the alert log had 12 table reads and two evaluations of the rules.
Fix: New and standing alerts are compared in one aggregation, and one ranking finds both the samples from the first new one on and those before it that fill windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 826 s, shuffle 5.03 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 203 -> 262 MB; at 6 GB of input CPU 6503 -> 4169 s, shuffle 75.95 -> 41.93 GB, spill 0.00 -> 0.00 GB, read 48.36 -> 35.80 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 742 MB; with hot keys, at 1 GB of input CPU 1032 -> 832 s, shuffle 5.04 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 206 -> 261 MB.

@@ -74,22 +74,23 @@ class CorrectedAlerts:
             same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{of}")) for k, of in zip(keys, KEYS)])
             return rows.join(since, same).drop(*[f"_of_{k}" for k in KEYS])
 
-        rows = from_then_on(known, KEYS)
-        backwards = Window.partitionBy(*KEYS).orderBy(F.col("place").desc())
-        before = rows.where("place < since").withColumn("back", F.dense_rank().over(backwards))
-        before = before.where(F.col("back") <= max(r.window for r in self.rules)).drop("back")
-        affected = rows.where("place >= since").union(before).dropDuplicates(["seq"]).withColumnRenamed("seq", "sample_seq")
+        # All samples from the first new one on share rank 1, and those before it follow backwards.
+        backwards = Window.partitionBy(*KEYS).orderBy(F.when(F.col("place") < F.col("since"), F.col("place")).desc_nulls_first())
+        ranked = from_then_on(known, KEYS).withColumn("back", F.dense_rank().over(backwards))
+        affected = ranked.where(F.col("back") <= 1 + max(r.window for r in self.rules)).drop("back")
+        affected = affected.dropDuplicates([*KEYS, "seq"]).withColumnRenamed("seq", "sample_seq")
         ev = evaluate(affected, self.rules, order="place", carry=["timestamp", "sample_seq", "since"], skew=SkewPolicy(enabled=False))
         now = alerts(ev, sample_clock(), extra=["sample_seq", "since"]).withColumnRenamed("seq", "place").where("place >= since")
         now = now.withColumnRenamed("sample_seq", "seq").select(*ALERT_COLUMNS, "place")
         standing = from_then_on(self.log.read(spark).where("stands"), ["stream_id", "task_id", "monitor_id"]).where("place >= since")
         standing = standing.select(*ALERT_COLUMNS, "place")
 
-        def missing(rows: DataFrame, others: DataFrame, stands: bool) -> DataFrame:
-            return rows.join(others.select("rule", "seq", "level"), ["rule", "seq", "level"], "left_anti").select(
-                *ALERT_COLUMNS, "place", F.lit(batch_id).cast("long").alias("batch"), F.lit(stands).alias("stands"))
-
-        self.log.append(missing(now, standing, True).union(missing(standing, now, False)), batch_id)
+        # An alert on both sides goes on standing; one on a single side is new or withdrawn.
+        sides = now.withColumn("stands", F.lit(True)).union(standing.withColumn("stands", F.lit(False)))
+        alert = F.struct(*ALERT_COLUMNS, "place", F.lit(batch_id).cast("long").alias("batch"), "stands")
+        changed = sides.groupBy("rule", "seq", "level").agg(
+            F.min("stands").eqNullSafe(F.max("stands")).alias("one_side"), F.first(alert).alias("alert"))
+        self.log.append(changed.where("one_side").select("alert.*"), batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The alerts that stand now."""
